@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from swaplake.sources.tables import is_path
 
@@ -55,6 +56,24 @@ def table_columns(spark: SparkSession, target: str) -> list[str]:
     return spark.table(target).columns
 
 
+def read_partitioned(spark: SparkSession, target: str, partition_column: str) -> DataFrame:
+    """Read a table by name or path with its partition column as text.
+
+    Without a schema, Spark infers a day-like partition directory value as a
+    DATE; the tables here keep partition values as they were written.
+    """
+    if not is_path(target):
+        return spark.table(target)
+    inferred = spark.read.parquet(target).schema
+    fixed = StructType(
+        [
+            StructField(f.name, StringType(), True) if f.name == partition_column else f
+            for f in inferred.fields
+        ]
+    )
+    return spark.read.schema(fixed).parquet(target)
+
+
 def create_if_missing(df: DataFrame, target: str, partition_column: str) -> bool:
     """Create a partitioned table from ``df`` when none exists.  Returns True if created.
 

@@ -33,6 +33,7 @@ def local_session(app: str = "swaplake", cores: int = 8, checkpoint: str | None
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
@@ -41,3 +42,13 @@ def local_session(app: str = "swaplake", cores: int = 8, checkpoint: str | None
     if checkpoint:
         builder = builder.config("spark.checkpoint.dir", checkpoint)
     return builder.getOrCreate()
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's outputs, under the session's shared checkpoint folder."""
+    import uuid
+
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return f"{base.rstrip('/')}/swaplake/{name}-{uuid.uuid4().hex[:12]}"

@@ -25,3 +25,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process created in the same run (never a caller's path)."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def has_marker(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> bool:
+    """True when ``folder`` holds the commit marker Spark writes after a successful write job."""
+    return exists(spark, f"{folder.rstrip('/')}/{marker}")
