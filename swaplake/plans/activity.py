@@ -125,3 +125,56 @@ def fee_totals_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("fee_total"),
         F.count_if(F.col("protocol_fee_amount").isNull()).alias("unreadable_amounts"),
     )
+
+
+# Reference SQL (DuckDB) for the activity reports.
+_DAY = "DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER)"
+
+CUSTOMER_ROLLING_7D_SQL = inputs.LANDING_VIEWS_SQL + f"""
+, d AS (
+  SELECT customer_id, {_DAY} AS day, count(*) AS n, coalesce(sum(swap_count), 0) AS s
+  FROM latest WHERE customer_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+SELECT a.customer_id, a.day, CAST(sum(b.n) AS BIGINT) AS txn_7d, CAST(sum(b.s) AS BIGINT) AS swaps_7d
+FROM d a JOIN d b ON a.customer_id = b.customer_id AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.customer_id, a.day
+"""
+
+NEW_CUSTOMERS_PER_DAY_SQL = inputs.LANDING_VIEWS_SQL + f"""
+, f AS (SELECT customer_id, min({_DAY}) AS day FROM latest
+        WHERE customer_id IS NOT NULL AND date IS NOT NULL GROUP BY customer_id),
+p AS (SELECT day, count(*) AS new_customers FROM f GROUP BY day)
+SELECT day, new_customers,
+       CAST(sum(new_customers) OVER (ORDER BY day) AS BIGINT) AS cumulative_customers
+FROM p
+"""
+
+HOURLY_ACTIVITY_SQL = inputs.LANDING_VIEWS_SQL + """
+SELECT network, to_timestamp(floor(date / 3600) * 3600) AS hour, count(*) AS transactions,
+       count(DISTINCT customer_id) AS customers,
+       count(*) FILTER (WHERE execution_plan = 'pool') / count(*) AS pool_share
+FROM latest WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+CUSTOMER_SKEW_REPORT_SQL = inputs.LANDING_VIEWS_SQL + """
+, c AS (SELECT customer_id, count(*) AS transactions FROM latest WHERE customer_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT CAST(row_number() OVER (ORDER BY transactions DESC, customer_id) AS INTEGER) AS rank,
+             customer_id, transactions, transactions / sum(transactions) OVER () AS share FROM c)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+EXECUTION_PLAN_MIX_SQL = inputs.LANDING_VIEWS_SQL + """
+SELECT txn_date, network,
+  count(*) FILTER (WHERE m.pool IS NOT NULL AND m.hybrid IS NULL) AS pool_only,
+  count(*) FILTER (WHERE m.pool IS NULL AND m.hybrid IS NOT NULL) AS hybrid_only,
+  count(*) FILTER (WHERE m.pool IS NOT NULL AND m.hybrid IS NOT NULL) AS both,
+  count(*) FILTER (WHERE m IS NOT NULL AND m.pool IS NULL AND m.hybrid IS NULL) AS neither,
+  count(*) FILTER (WHERE m IS NULL) AS no_payload
+FROM latest GROUP BY ALL
+"""
+
+FEE_TOTALS_BY_TOKEN_SQL = inputs.LANDING_VIEWS_SQL + """
+SELECT txn_date, network, upper(trim(protocol_fee_token)) AS token, count(*) AS fee_rows,
+       CAST(coalesce(sum(protocol_fee_amount), 0) AS DECIMAL(38, 0)) AS fee_total,
+       count(*) FILTER (WHERE protocol_fee_amount IS NULL) AS unreadable_amounts
+FROM latest WHERE protocol_fee_token IS NOT NULL GROUP BY ALL
+"""

@@ -10,7 +10,8 @@ from swaplake.functions.time import day_text_to_date, utc_day_of_epoch
 from swaplake.plans import inputs
 from swaplake.schemas import SILVER_COLUMNS
 
-M = F.col(X.PAYLOAD)
+def _m():
+    return F.col("market_execution_json")
 RECORD = ["network", "id", "customer_id", "date", X.PAYLOAD]
 
 
@@ -68,12 +69,12 @@ def corrected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bad_record_reasons() -> F.Column:
     """Reasons a landed record cannot load cleanly, in a fixed order."""
-    fee_text = X.first_fee(M)["amount"]
+    fee_text = X.first_fee(_m())["amount"]
     checks = [
         (F.col("id").isNull(), "null_id"),
         (F.col("customer_id").isNull(), "null_customer"),
         (F.col("date").isNull(), "null_date"),
-        (M.isNull(), "null_payload"),
+        (_m().isNull(), "null_payload"),
         (X.is_bad_amount(fee_text), "bad_fee_amount"),
         ((F.col("network") == "") | (F.col("txn_date") == ""), "bad_path"),
     ]
@@ -184,3 +185,89 @@ def market_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
         F.sum("amount").alias("amount_total"),
     )
+
+
+# Reference SQL (DuckDB) for the data-quality reports.
+LATE_ARRIVAL_REPORT_SQL = inputs.LANDING_VIEWS_SQL + """
+, r AS (SELECT txn_date, network, date,
+          TRY_CAST(txn_date AS DATE) - (DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER)) AS lag
+        FROM rec)
+SELECT txn_date, network, count(*) AS total_rows,
+  count(*) FILTER (WHERE lag > 0) AS late_rows,
+  count(*) FILTER (WHERE lag < 0) AS early_rows,
+  count(*) FILTER (WHERE date IS NULL) AS undated_rows,
+  CAST(coalesce(max(lag) FILTER (WHERE lag > 0), 0) AS INTEGER) AS max_days_late
+FROM r GROUP BY ALL
+"""
+
+REDELIVERED_RECORDS_SQL = inputs.LANDING_VIEWS_SQL + """
+SELECT network, id, customer_id, date, count(*) AS copies, count(DISTINCT file_path) AS files,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM rec GROUP BY network, id, customer_id, date, m HAVING count(*) > 1
+"""
+
+CORRECTED_RECORDS_SQL = inputs.LANDING_VIEWS_SQL + """
+, v AS (SELECT network, id, customer_id, date, m, min(txn_date) AS d0, max(txn_date) AS d1,
+               max(landed_at) AS l FROM rec WHERE id IS NOT NULL GROUP BY ALL)
+SELECT network, id, count(*) AS versions, min(d0) AS first_txn_date, max(d1) AS last_txn_date,
+       max(l) AS last_landed
+FROM v GROUP BY network, id HAVING count(*) >= 2
+"""
+
+QUARANTINE_BAD_RECORDS_SQL = inputs.LANDING_VIEWS_SQL + """
+, r AS (SELECT file_path, transaction_id AS id, customer_id, date, list_filter([
+          CASE WHEN transaction_id IS NULL THEN 'null_id' END,
+          CASE WHEN customer_id IS NULL THEN 'null_customer' END,
+          CASE WHEN date IS NULL THEN 'null_date' END,
+          CASE WHEN m IS NULL THEN 'null_payload' END,
+          CASE WHEN fee_text IS NOT NULL AND protocol_fee_amount IS NULL THEN 'bad_fee_amount' END,
+          CASE WHEN network = '' OR txn_date = '' THEN 'bad_path' END], lambda x: x IS NOT NULL) AS reasons
+        FROM flat)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+SILVER_ORPHANS_SQL = inputs.LANDING_VIEWS_SQL + """
+SELECT * FROM swap_ledger l
+WHERE NOT EXISTS (SELECT 1 FROM rec r WHERE r.network = l.network AND r.id = l.transaction_id)
+"""
+
+LEDGER_LANDING_DRIFT_SQL = inputs.LANDING_VIEWS_SQL + """
+, p AS (SELECT l.customer_id AS l1, r.customer_id AS r1, l.transaction_time AS l2, r.transaction_time AS r2,
+               l.execution_plan AS l3, r.execution_plan AS r3, l.pool_id AS l4, r.pool_id AS r4,
+               l.order_book_id AS l5, r.order_book_id AS r5, l.protocol_fee_token AS l6,
+               r.protocol_fee_token AS r6, l.protocol_fee_amount AS l7, r.protocol_fee_amount AS r7,
+               l.swap_count AS l8, r.swap_count AS r8, l.txn_date AS l9, r.txn_date AS r9
+        FROM swap_ledger l JOIN latest r
+          ON l.network = r.network AND l.transaction_id = r.transaction_id)
+SELECT column_name, pairs, differing FROM (
+  SELECT 'customer_id' AS column_name, count(*) AS pairs, count(*) FILTER (WHERE l1 IS DISTINCT FROM r1) AS differing FROM p
+  UNION ALL SELECT 'transaction_time', count(*), count(*) FILTER (WHERE l2 IS DISTINCT FROM r2) FROM p
+  UNION ALL SELECT 'execution_plan', count(*), count(*) FILTER (WHERE l3 IS DISTINCT FROM r3) FROM p
+  UNION ALL SELECT 'pool_id', count(*), count(*) FILTER (WHERE l4 IS DISTINCT FROM r4) FROM p
+  UNION ALL SELECT 'order_book_id', count(*), count(*) FILTER (WHERE l5 IS DISTINCT FROM r5) FROM p
+  UNION ALL SELECT 'protocol_fee_token', count(*), count(*) FILTER (WHERE l6 IS DISTINCT FROM r6) FROM p
+  UNION ALL SELECT 'protocol_fee_amount', count(*), count(*) FILTER (WHERE l7 IS DISTINCT FROM r7) FROM p
+  UNION ALL SELECT 'swap_count', count(*), count(*) FILTER (WHERE l8 IS DISTINCT FROM r8) FROM p
+  UNION ALL SELECT 'txn_date', count(*), count(*) FILTER (WHERE l9 IS DISTINCT FROM r9) FROM p)
+"""
+
+EVENT_TRANSACTION_MATCH_SQL = inputs.LANDING_VIEWS_SQL + """
+, k AS (SELECT DISTINCT network, id FROM rec WHERE id IS NOT NULL),
+c AS (SELECT DISTINCT network, id, customer_id FROM rec WHERE id IS NOT NULL AND customer_id IS NOT NULL),
+e AS (SELECT e.eventType, e.transaction_id IS NOT NULL AS refers,
+             k.id IS NOT NULL AS matched,
+             k.id IS NOT NULL AND e.customer_id IS NOT NULL AND c.id IS NULL AS mismatch
+      FROM market_events e
+      LEFT JOIN k ON k.network = e.network AND k.id = e.transaction_id
+      LEFT JOIN c ON c.network = e.network AND c.id = e.transaction_id AND c.customer_id = e.customer_id)
+SELECT eventType AS event_type, count(*) AS events, count(*) FILTER (WHERE refers) AS referring,
+       count(*) FILTER (WHERE matched) AS matched, count(*) FILTER (WHERE mismatch) AS customer_mismatch
+FROM e GROUP BY eventType
+"""
+
+MARKET_EVENT_TYPE_COUNTS_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(epoch(event_time) / 86400) AS INTEGER) AS day,
+       eventType AS event_type, count(*) AS events, count(DISTINCT customer_id) AS customers,
+       sum(amount) AS amount_total
+FROM market_events GROUP BY ALL
+"""

@@ -19,7 +19,8 @@ from swaplake.operators.partitions import partition_last
 from swaplake.plans import inputs
 from swaplake.schemas import SILVER_COLUMNS
 
-M = F.col(X.PAYLOAD)
+def _m():
+    return F.col("market_execution_json")
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,28 +60,28 @@ def record_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_record(spark, tables_dir, X.execution_plan(M).alias("execution_plan"))
+    return _per_record(spark, tables_dir, X.execution_plan(_m()).alias("execution_plan"))
 
 
 def record_first_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_record(spark, tables_dir, X.first_hop_pools(M).alias("pool_id"))
+    return _per_record(spark, tables_dir, X.first_hop_pools(_m()).alias("pool_id"))
 
 
 def record_first_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_record(spark, tables_dir, X.first_order_fills(M).alias("order_book_id"))
+    return _per_record(spark, tables_dir, X.first_order_fills(_m()).alias("order_book_id"))
 
 
 def record_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_record(
         spark,
         tables_dir,
-        X.protocol_fee_token(M).alias("protocol_fee_token"),
-        X.protocol_fee_amount(M).alias("protocol_fee_amount"),
+        X.protocol_fee_token(_m()).alias("protocol_fee_token"),
+        X.protocol_fee_amount(_m()).alias("protocol_fee_amount"),
     )
 
 
 def record_swap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _per_record(spark, tables_dir, X.swap_count(M).alias("swap_count"))
+    return _per_record(spark, tables_dir, X.swap_count(_m()).alias("swap_count"))
 
 
 def _bronze_rows(spark: SparkSession, tables_dir: str, at: dt.datetime | None = None) -> DataFrame:
@@ -118,3 +119,44 @@ def event_type_values(spark: SparkSession, tables_dir: str, column: str = "event
     from swaplake.operators.checks import distinct_values
 
     return distinct_values(inputs.market_events(spark, tables_dir), column)
+
+
+# Reference SQL (DuckDB) for the per-record jobs.
+LANDED_FILE_NETWORKS_SQL = r"""
+SELECT DISTINCT file_path, regexp_extract(file_path, 'unstructured_data/(.*?)/txn_date', 1) AS network
+FROM swap_landing
+"""
+
+LANDED_FILE_DAYS_SQL = r"""
+SELECT DISTINCT file_path, regexp_extract(file_path, 'txn_date=([0-9-]*)', 1) AS txn_date
+FROM swap_landing
+"""
+
+EXPLICIT_LINEAGE_SQL = """
+SELECT file_path, id, string_split(file_path, '/')[5] AS input_file_name, DATE '2025-03-14' AS date_part
+FROM swap_landing
+"""
+
+RECORD_AMOUNTS_SQL = """
+SELECT file_path, id, market_execution_json.source_amount AS source_amount,
+       market_execution_json.destination_amount AS destination_amount
+FROM swap_landing
+"""
+
+RECORD_TIMES_SQL = inputs.LANDING_VIEWS_SQL + "SELECT file_path, transaction_id AS id, transaction_time FROM flat"
+RECORD_PLANS_SQL = inputs.LANDING_VIEWS_SQL + "SELECT file_path, transaction_id AS id, execution_plan FROM flat"
+RECORD_FIRST_HOPS_SQL = inputs.LANDING_VIEWS_SQL + "SELECT file_path, transaction_id AS id, pool_id FROM flat"
+RECORD_FIRST_FILLS_SQL = inputs.LANDING_VIEWS_SQL + "SELECT file_path, transaction_id AS id, order_book_id FROM flat"
+RECORD_FEES_SQL = inputs.LANDING_VIEWS_SQL + (
+    "SELECT file_path, transaction_id AS id, protocol_fee_token, protocol_fee_amount FROM flat"
+)
+RECORD_SWAP_COUNTS_SQL = inputs.LANDING_VIEWS_SQL + "SELECT file_path, transaction_id AS id, swap_count FROM flat"
+LATEST_TRANSACTIONS_SQL = inputs.LATEST_TRANSACTIONS_SQL
+
+LEDGER_NETWORK_LAST_SQL = """
+SELECT transaction_id, customer_id, transaction_time, execution_plan, pool_id, order_book_id,
+       protocol_fee_token, protocol_fee_amount, swap_count, txn_date, load_timestamp, network
+FROM swap_ledger
+"""
+
+EVENT_TYPE_VALUES_SQL = "SELECT DISTINCT eventType AS value FROM market_events"
