@@ -9,6 +9,7 @@ validates its input before the first file is written.
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,7 +137,7 @@ def replace_partition(df: DataFrame, target: str, column: str, value) -> int:
         create_if_missing(df, target, column)
         return rows
     order = [c for c in spark.table(target).columns if c != column]
-    view = f"replace_src_{abs(hash((target, str(value)))) % 10**9}"
+    view = f"replace_src_{uuid.uuid4().hex}"
     df.select(*order).createOrReplaceTempView(view)
     try:
         spark.sql(
@@ -184,9 +185,14 @@ def empty_partitions(spark: SparkSession, target: str, column: str, values: Sequ
                 partition_path(target, column, v)
             )
         return
-    for v in values:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {target} PARTITION ({column} = {_literal(v)}) "
-            f"SELECT {', '.join('`' + c + '`' for c in spark.table(target).columns if c != column)} "
-            f"FROM {target} WHERE false"
-        )
+    others = [c for c in spark.table(target).columns if c != column]
+    empty = spark.createDataFrame([], spark.table(target).select(*others).schema)
+    view = f"empty_rows_{uuid.uuid4().hex}"
+    empty.createOrReplaceTempView(view)
+    try:
+        for v in values:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {target} PARTITION ({column} = {_literal(v)}) SELECT * FROM {view}"
+            )
+    finally:
+        spark.catalog.dropTempView(view)
