@@ -127,10 +127,11 @@ def replace_partition(df: DataFrame, target: str, column: str, value) -> int:
     spark = df.sparkSession
     rows = check_partition(df, column, value)
     if is_path(target):
-        if not table_exists(spark, target):
-            create_if_missing(df, target, column)
-            return rows
-        order = [c for c in table_columns(spark, target) if c != column]
+        order = (
+            [c for c in table_columns(spark, target) if c != column]
+            if table_exists(spark, target)
+            else [c for c in df.columns if c != column]
+        )
         df.select(*order).write.mode("overwrite").parquet(partition_path(target, column, value))
         return rows
     if not table_exists(spark, target):
