@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after counting that ``df`` has at most ``limit`` rows.
+
+    ``df`` should be cheap to recount or already materialized; beyond the
+    limit the join is left to the planner (sort-merge, or an adaptive switch
+    at run time).
+    """
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df

@@ -25,6 +25,9 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from swaplake.operators.joins import broadcast_if_small
+from swaplake.session import ensure_checkpoint_dir
+
 
 def cluster_by_range(df: DataFrame, column: str, files: int) -> DataFrame:
     """Rows range-partitioned on ``column`` into ``files`` tasks and sorted within each."""
@@ -77,7 +80,9 @@ def exact_file_groups(df: DataFrame, partition_column: str, rows_per_file: int)
     input split) pair, and each pair's offset comes from a running sum over
     the small table of per-pair counts.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = df.withColumn("_split", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    # Both ids depend on how the input is split, so pin them before reusing the rows.
     tagged = tagged.checkpoint()
     local = Window.partitionBy(partition_column, "_split").orderBy("_mono")
     numbered = tagged.withColumn("_local", F.row_number().over(local) - 1)
@@ -85,8 +90,8 @@ def exact_file_groups(df: DataFrame, partition_column: str, rows_per_file: int)
     before = Window.partitionBy(partition_column).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         partition_column, "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    grouped = numbered.join(F.broadcast(offsets), [partition_column, "_split"]).withColumn(
+    ).checkpoint()
+    grouped = numbered.join(broadcast_if_small(offsets), [partition_column, "_split"]).withColumn(
         "_group", F.floor((F.col("_offset") + F.col("_local")) / rows_per_file)
     )
     return grouped.drop("_split", "_mono", "_local", "_offset")

@@ -71,3 +71,12 @@ __all__ = [
     "tiered_rewrites",
     "validated_ledger_write",
 ]
+
+
+SHARED_TABLES = ("orders", "lineitem", "events")
+
+
+def shared_table_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge keys discovered on the shared order, line-item and event tables."""
+    rows = [(name, discover_key(read_dataset(spark, tables_dir, name))) for name in SHARED_TABLES]
+    return spark.createDataFrame(rows, KEY_REPORT)
