@@ -11,10 +11,14 @@ from swaplake.functions.lineage import path_day
 def late_files(rows: DataFrame) -> DataFrame:
     """Files (with all their rows in ``rows``) landed at or after the midnight ending their folder day.
 
+    A file's landing time is that of its last row to land.
+
     ``hours_late`` counts whole hours from that midnight; ``redelivery`` marks
     a second delivery ('-r1.json').  Day arithmetic is in UTC.
     """
-    files = rows.groupBy("file_path", "landed_at").agg(F.count(F.lit(1)).alias("records"))
+    files = rows.groupBy("file_path").agg(
+        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("records")
+    )
     day = path_day(F.col("file_path"))
     day_end_utc = F.unix_date(F.date_add(F.try_to_date(day, "yyyy-MM-dd"), 1)).cast("long") * 86_400
     late_seconds = F.unix_seconds("landed_at") - day_end_utc
