@@ -114,7 +114,7 @@ def check_partition(df: DataFrame, column: str, value) -> int:
     return stats["n"]
 
 
-def replace_partition(df: DataFrame, target: str, column: str, value) -> int:
+def replace_partition(df: DataFrame, target: str, column: str, value, *, verify: bool = True) -> int | None:
     """Replace exactly the partition ``column = value`` with ``df``; keep all others.
 
     Every input row must lie in the partition (checked before writing; a
@@ -123,9 +123,13 @@ def replace_partition(df: DataFrame, target: str, column: str, value) -> int:
     For a path target the partition directory is written directly and ends
     with Spark's ``_SUCCESS`` marker, so an interrupted replacement can be
     recognised from the table itself.  Returns the number of rows written.
+
+    ``verify=False`` skips the check (and the extra pass over the input it
+    costs) when the caller's read already fixes every row's partition value;
+    the row count is then not known here and None is returned.
     """
     spark = df.sparkSession
-    rows = check_partition(df, column, value)
+    rows = check_partition(df, column, value) if verify else None
     if is_path(target):
         order = (
             [c for c in table_columns(spark, target) if c != column]

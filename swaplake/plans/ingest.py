@@ -76,13 +76,15 @@ def ingest_day(
     The day must be an ISO date (checked before any file is touched).  The
     read uses the declared raw schema; a day with no files raises Spark's
     ``PATH_NOT_FOUND`` with nothing written.  Only partition ``txn_date =
-    day`` is replaced.  The glob fixes every row's folder day, so the
-    partition check of `replace_partition` is implied by the read.
+    day`` is replaced.  The glob fixes every row's folder day, so the input
+    is read once, straight into the partition; the returned row count comes
+    from the written Parquet files.
     """
     if run_day(day) != day:
         raise InvalidRunDay(f"run day must be yyyy-MM-dd, got {day!r}")
     rows = bronze_columns(read_landing(spark, landing_root, day, RAW, lineage=True, at=at))
-    return replace_partition(rows, bronze, "txn_date", day)
+    replace_partition(rows, bronze, "txn_date", day, verify=False)
+    return read_bronze(spark, bronze, [day]).count()
 
 
 def finished_days(spark: SparkSession, bronze: str) -> set[str]:
