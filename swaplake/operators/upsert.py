@@ -77,6 +77,14 @@ def check_keys(source: DataFrame, keys: Sequence[str]) -> int:
     return int(stats["rows"])
 
 
+def has_keys(keys: Sequence[str]):
+    """True for rows whose every key column is non-NULL (only those can match)."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
 def touched_partitions(
     target: DataFrame, source: DataFrame, keys: Sequence[str], partition_column: str
 ) -> list:
@@ -88,7 +96,7 @@ def touched_partitions(
     """
     values = source.select(partition_column)
     if partition_column not in keys:
-        matched = target.select(*keys, partition_column).join(
+        matched = target.where(has_keys(keys)).select(*keys, partition_column).join(
             source.select(*keys), list(keys), "left_semi"
         )
         values = values.unionByName(matched.select(partition_column))
@@ -124,8 +132,13 @@ def merge(
         order = table_columns(spark, target)
         current = read_partitioned(spark, target, partition_column)
         touched = touched_partitions(current, staged, keys, partition_column)
-        kept = current.where(F.col(partition_column).isin(touched)).join(
-            staged.select(*keys), keys, "left_anti"
+        # NULL-key target rows never match; they skip the join so that they
+        # do not all land in the one task that owns the NULL key.
+        in_touched = current.where(F.col(partition_column).isin(touched))
+        kept = (
+            in_touched.where(has_keys(keys))
+            .join(staged.select(*keys), keys, "left_anti")
+            .unionByName(in_touched.where(~has_keys(keys)))
         )
         merged_path = f"{run_dir}/merged"
         (
@@ -155,10 +168,7 @@ def match_classes(target: DataFrame, source: DataFrame, keys: Sequence[str], par
     keys = list(keys)
 
     def side(df: DataFrame, name: str) -> DataFrame:
-        not_null = F.lit(True)
-        for k in keys:
-            not_null = not_null & F.col(k).isNotNull()
-        return df.where(not_null).groupBy(*keys).agg(F.max(partition_column).alias(name))
+        return df.where(has_keys(keys)).groupBy(*keys).agg(F.max(partition_column).alias(name))
 
     t = side(target, "old_" + partition_column)
     s = side(source, "new_" + partition_column)
@@ -185,7 +195,9 @@ def change_feed(
     is true when the key changes partition.
     """
     keys = list(keys)
-    t = target.select(*keys, *[F.col(c).alias(f"t_{c}") for c in compare], F.lit(True).alias("_t"))
+    t = target.where(has_keys(keys)).select(
+        *keys, *[F.col(c).alias(f"t_{c}") for c in compare], F.lit(True).alias("_t")
+    )
     s = source.select(*keys, *[F.col(c).alias(f"s_{c}") for c in compare])
     differs = F.lit(False)
     for c in compare:

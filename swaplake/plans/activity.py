@@ -178,3 +178,30 @@ SELECT txn_date, network, upper(trim(protocol_fee_token)) AS token, count(*) AS
        count(*) FILTER (WHERE protocol_fee_amount IS NULL) AS unreadable_amounts
 FROM latest WHERE protocol_fee_token IS NOT NULL GROUP BY ALL
 """
+
+
+def network_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder day and network: transactions, distinct customers, swaps and plan mix.
+
+    The network-level companion of the gold table, over the latest version
+    of each transaction.
+    """
+    latest = inputs.latest(spark, tables_dir)
+    return latest.groupBy("txn_date", "network").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.coalesce(F.sum("swap_count"), F.lit(0)).cast("bigint").alias("swap_total"),
+        F.count_if(F.col("execution_plan") == "pool").alias("pool_transactions"),
+        F.count_if(F.col("execution_plan") == "order_book").alias("order_book_transactions"),
+        F.count_if(F.col("protocol_fee_token").isNull()).alias("without_fee"),
+    )
+
+
+NETWORK_DAILY_SUMMARY_SQL = inputs.LANDING_VIEWS_SQL + """
+SELECT txn_date, network, count(*) AS transactions, count(DISTINCT customer_id) AS customers,
+       CAST(coalesce(sum(swap_count), 0) AS BIGINT) AS swap_total,
+       count(*) FILTER (WHERE execution_plan = 'pool') AS pool_transactions,
+       count(*) FILTER (WHERE execution_plan = 'order_book') AS order_book_transactions,
+       count(*) FILTER (WHERE protocol_fee_token IS NULL) AS without_fee
+FROM latest GROUP BY ALL
+"""

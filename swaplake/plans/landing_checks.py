@@ -104,7 +104,10 @@ def silver_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "network", F.col("id").alias("transaction_id")
     ).where(F.col("transaction_id").isNotNull())
     ledger = inputs.ledger(spark, tables_dir)
-    return ledger.join(landed.distinct(), ["network", "transaction_id"], "left_anti").select(*SILVER_COLUMNS)
+    keyed = ledger.where(F.col("network").isNotNull() & F.col("transaction_id").isNotNull())
+    unkeyed = ledger.where(F.col("network").isNull() | F.col("transaction_id").isNull())
+    orphans = keyed.join(landed.distinct(), ["network", "transaction_id"], "left_anti")
+    return orphans.unionByName(unkeyed).select(*SILVER_COLUMNS)
 
 
 DRIFT_COLUMNS = (
@@ -158,8 +161,17 @@ def event_transaction_match(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
         .withColumn("same_customer", F.lit(True))
     )
-    joined = events.join(keys, ["network", "transaction_id"], "left").join(
-        custs, ["network", "transaction_id", "customer_id"], "left"
+    # Events without a transaction id never match; joining them would send every
+    # such row to the one task that owns the NULL key, so they bypass the joins.
+    referring = events.where(F.col("transaction_id").isNotNull())
+    joined = (
+        referring.join(keys, ["network", "transaction_id"], "left")
+        .join(custs, ["network", "transaction_id", "customer_id"], "left")
+        .unionByName(
+            events.where(F.col("transaction_id").isNull())
+            .withColumn("found", F.lit(None).cast("boolean"))
+            .withColumn("same_customer", F.lit(None).cast("boolean"))
+        )
     )
     refers = F.col("transaction_id").isNotNull()
     matched = refers & F.col("found").isNotNull()
