@@ -10,7 +10,6 @@ from swaplake.operators.checks import (
     ROW_COUNT_REPORT,
     checked_sized_write,
     discover_key,
-    file_count_for,
     schema_report,
     sized_write,
 )
@@ -64,15 +63,6 @@ def validated_ledger_write(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.schema(SILVER).parquet(target).select(*SILVER.fieldNames())
 
 
-__all__ = [
-    "file_count_for",
-    "primary_keys",
-    "silver_schema_gate",
-    "tiered_rewrites",
-    "validated_ledger_write",
-]
-
-
 SHARED_TABLES = ("orders", "lineitem", "events")
 
 

@@ -118,16 +118,12 @@ GOLD = StructType(
     ]
 )
 
-# Quarantined landing records, with the reasons they cannot load cleanly.
-QUARANTINE_REASONS = ArrayType(StringType())
-
 __all__ = [
     "BRONZE",
     "GOLD",
     "LINEAGE",
     "MARKET_EXECUTION",
     "PARTITION_COLUMN",
-    "QUARANTINE_REASONS",
     "RAW",
     "SILVER",
     "SILVER_COLUMNS",
