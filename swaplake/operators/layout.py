@@ -30,8 +30,23 @@ from swaplake.session import ensure_checkpoint_dir
 
 
 def cluster_by_range(df: DataFrame, column: str, files: int) -> DataFrame:
-    """Rows range-partitioned on ``column`` into ``files`` tasks and sorted within each."""
-    return df.repartitionByRange(files, F.col(column).asc_nulls_first()).sortWithinPartitions(column)
+    """Rows range-partitioned on ``column`` into ``files`` tasks and sorted within each.
+
+    The range key is ``column`` plus a hash of the whole row, so a value
+    holding a large share of the rows is split over neighbouring tasks
+    (their files then share that boundary value) instead of landing in one.
+    NULLs get a task of their own, so they sit together in one file.
+    """
+    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tiebreak")
+    nulls = df.where(F.col(column).isNull()).repartition(1)
+    values = (
+        df.where(F.col(column).isNotNull())
+        .select("*", tiebreak)
+        .repartitionByRange(max(files - 1, 1), column, "_tiebreak")
+        .sortWithinPartitions(column, "_tiebreak")
+        .drop("_tiebreak")
+    )
+    return nulls.union(values)
 
 
 def _sortable(df: DataFrame, column: str):

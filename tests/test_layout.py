@@ -16,10 +16,10 @@ def test_range_clustering_law(spark, sf001, scratch):
     layout.cluster_by_range(events, "eventType", 16).write.parquet(f"{scratch}/c")
     out = spark.read.parquet(f"{scratch}/c")
     assert same_rows(events, out)
-    ranges = sorted(
+    ranges = [
         (r.min_value, r.max_value, r.nulls, r.rows)
         for r in layout.file_ranges(out, "eventType").collect()
-    )
+    ]
     with_nulls = [r for r in ranges if r[2] > 0]
     assert len(with_nulls) <= 1
     bounded = sorted((lo, hi) for lo, hi, _, _ in ranges if lo is not None)
