@@ -103,6 +103,26 @@ def touched_partitions(
     return [r[0] for r in values.distinct().collect()]
 
 
+def rows_after_merge(
+    current: DataFrame, source: DataFrame, keys: Sequence[str], partition_column: str, touched: Sequence
+) -> DataFrame:
+    """New content of the touched partitions: target rows without a source key, plus the source.
+
+    Only the touched partitions of the target are scanned (a partition
+    filter on the bare column).  NULL-key target rows never match; they skip
+    the join so that they do not all land in the one task owning the NULL
+    key.
+    """
+    keys = list(keys)
+    in_touched = current.where(F.col(partition_column).isin(list(touched)))
+    kept = (
+        in_touched.where(has_keys(keys))
+        .join(source.select(*keys), keys, "left_anti")
+        .unionByName(in_touched.where(~has_keys(keys)))
+    )
+    return kept.unionByName(source.select(*current.columns))
+
+
 def merge(
     source: DataFrame,
     target: str,
@@ -132,18 +152,10 @@ def merge(
         order = table_columns(spark, target)
         current = read_partitioned(spark, target, partition_column)
         touched = touched_partitions(current, staged, keys, partition_column)
-        # NULL-key target rows never match; they skip the join so that they
-        # do not all land in the one task that owns the NULL key.
-        in_touched = current.where(F.col(partition_column).isin(touched))
-        kept = (
-            in_touched.where(has_keys(keys))
-            .join(staged.select(*keys), keys, "left_anti")
-            .unionByName(in_touched.where(~has_keys(keys)))
-        )
         merged_path = f"{run_dir}/merged"
         (
-            kept.select(*order)
-            .unionByName(staged.select(*order))
+            rows_after_merge(current, staged, keys, partition_column, touched)
+            .select(*order)
             .write.partitionBy(partition_column)
             .parquet(merged_path)
         )

@@ -128,3 +128,25 @@ def test_match_classes(spark):
         (3, "kept", "d2", None),
         (4, "inserted", None, "d3"),
     ]
+
+
+def test_merge_rewrite_scan_prunes_partitions(spark, scratch):
+    from swaplake.operators.partitions import read_partitioned
+    from swaplake.operators.upsert import rows_after_merge
+
+    target = f"{scratch}/pruned"
+    create_if_missing(frame(spark, BASE), target, "d")
+    current = read_partitioned(spark, target, "d")
+    plan = rows_after_merge(current, frame(spark, [(2, "x", "d2")]), ["k"], "d", ["d2"])
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(d" in text and "d2" in text
+
+
+def test_merge_leaves_untouched_partition_files_alone(spark, scratch):
+    import os
+
+    target = f"{scratch}/files"
+    create_if_missing(frame(spark, BASE), target, "d")
+    before = sorted(os.listdir(f"{target}/d=d1"))
+    merge(frame(spark, [(2, "x", "d2"), (4, "y", "d3")]), target, ["k"], "d", f"{scratch}/staging")
+    assert sorted(os.listdir(f"{target}/d=d1")) == before
