@@ -54,21 +54,27 @@ def connected_components(
             .agg(F.min("lb").alias("m"))
         )
         stepped = labels.join(neighbour_labels, g + ["node"], "left").select(
-            *g, "node", F.least("component", F.coalesce("m", "component")).alias("component")
+            *g,
+            "node",
+            F.col("component").alias("before"),
+            F.least("component", F.coalesce("m", "component")).alias("component"),
         )
-        jumped = stepped.join(
-            stepped.select(*g, F.col("node").alias("component"), F.col("component").alias("up")),
-            g + ["component"],
-            "left",
-        ).select(*g, "node", F.least("component", F.coalesce("up", "component")).alias("component"))
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("component", "before"), g + ["node"])
-            .where(F.col("component") != F.col("before"))
-            .limit(1)
-            .count()
+        jumped = (
+            stepped.join(
+                stepped.select(*g, F.col("node").alias("component"), F.col("component").alias("up")),
+                g + ["component"],
+                "left",
+            )
+            .select(
+                *g,
+                "node",
+                F.least("component", F.coalesce("up", "component")).alias("component"),
+                "before",
+            )
+            .withColumn("changed", F.col("component") != F.col("before"))
+            .checkpoint()
         )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select(*g, "node", "component")
+        if jumped.where("changed").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -39,3 +39,33 @@ def test_components_match_union_find(spark):
     edges = spark.createDataFrame(edge_rows, "grp string, src bigint, dst bigint")
     got = {(r.grp, r.node): r.component for r in connected_components(nodes, edges, group="grp").collect()}
     assert got == expected
+
+
+def test_pool_components_report_matches_union_find(spark, sf001):
+    from swaplake.plans import pools
+    from swaplake.plans.inputs import LANDING_VIEWS_SQL
+    from tests.compare import duck
+
+    con = duck(sf001)
+    routes = con.execute(
+        LANDING_VIEWS_SQL
+        + """SELECT network, list_filter(list_transform(r.swap_route, lambda h: h.pool_id), lambda p: p IS NOT NULL)
+             FROM (SELECT network, unnest(m.pool.split_swaps) AS r FROM latest)"""
+    ).fetchall()
+    nodes, edges = {}, {}
+    for net, route in routes:
+        route = route or []
+        nodes.setdefault(net, set()).update(route)
+        edges.setdefault(net, []).extend((a, b) for a, b in zip(route, route[1:]) if a != b)
+    expected = {}
+    for net in nodes:
+        labels = union_find(sorted(nodes[net]), edges.get(net, []))
+        sizes = {}
+        for c in labels.values():
+            sizes[c] = sizes.get(c, 0) + 1
+        expected.update({(net, n): (c, sizes[c]) for n, c in labels.items()})
+    got = {
+        (r.network, r.pool_id): (r.component_id, r.component_size)
+        for r in pools.pool_route_components(spark, sf001).collect()
+    }
+    assert got == expected
