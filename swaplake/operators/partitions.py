@@ -9,6 +9,7 @@ validates its input before the first file is written.
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -93,6 +94,13 @@ def create_if_missing(df: DataFrame, target: str, partition_column: str) -> bool
     return True
 
 
+def partition_text(value) -> str:
+    """A partition value as it appears in the directory name: dates in ISO form."""
+    if isinstance(value, (dt.date, dt.datetime)):
+        return value.isoformat()
+    return str(value)
+
+
 def _literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -129,6 +137,7 @@ def replace_partition(df: DataFrame, target: str, column: str, value, *, verify:
     the row count is then not known here and None is returned.
     """
     spark = df.sparkSession
+    value = partition_text(value)
     rows = check_partition(df, column, value) if verify else None
     if is_path(target):
         order = (

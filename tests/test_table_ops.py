@@ -150,3 +150,12 @@ def test_merge_leaves_untouched_partition_files_alone(spark, scratch):
     before = sorted(os.listdir(f"{target}/d=d1"))
     merge(frame(spark, [(2, "x", "d2"), (4, "y", "d3")]), target, ["k"], "d", f"{scratch}/staging")
     assert sorted(os.listdir(f"{target}/d=d1")) == before
+
+
+def test_replace_partition_takes_a_typed_day(spark, scratch):
+    import datetime as dt
+
+    target = f"{scratch}/days"
+    create_if_missing(spark.createDataFrame([(1, "a", "2025-03-05"), (2, "b", "2025-03-06")], SCHEMA), target, "d")
+    replace_partition(spark.createDataFrame([(9, "x", "2025-03-05")], SCHEMA), target, "d", dt.date(2025, 3, 5))
+    assert rows(spark, target) == [(2, "b", "2025-03-06"), (9, "x", "2025-03-05")]
