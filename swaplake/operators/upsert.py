@@ -133,42 +133,50 @@ def merge(
     """Upsert ``source`` into the partitioned table ``target`` (a name or a path).
 
     ``staging_dir`` is a folder on shared storage; the merge makes a fresh
-    sub-folder there and removes only that sub-folder when it is done.
+    sub-folder there and removes only that sub-folder once it succeeded.
+    A merge that failed part-way is repaired by running it again with the
+    same source: the touched partitions are found afresh from the target.
     """
     spark = source.sparkSession
     keys = list(keys)
     run_dir = f"{staging_dir.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    try:
-        src_path = f"{run_dir}/source"
-        partition_last(source, partition_column).write.parquet(src_path)
-        staged = spark.read.parquet(src_path)
-        rows = check_keys(staged, keys)
-        if not table_exists(spark, target):
-            create_if_missing(staged, target, partition_column)
-            parts = tuple(r[0] for r in staged.select(partition_column).distinct().collect())
-            return MergeResult(True, parts, (), rows)
-        if rows == 0:
-            return MergeResult(False, (), (), 0)
-        order = table_columns(spark, target)
-        current = read_partitioned(spark, target, partition_column)
-        touched = touched_partitions(current, staged, keys, partition_column)
-        merged_path = f"{run_dir}/merged"
-        (
-            rows_after_merge(current, staged, keys, partition_column, touched)
-            .select(*order)
-            .write.partitionBy(partition_column)
-            .parquet(merged_path)
-        )
-        merged = spark.read.schema(current.select(*order).schema).parquet(merged_path).select(*order)
-        overwrite_partitions(merged, target, partition_column)
-        present = {r[0] for r in merged.select(partition_column).distinct().collect()}
-        emptied = tuple(v for v in touched if v not in present)
-        empty_partitions(spark, target, partition_column, list(emptied))
-        if not is_path(target):
-            spark.catalog.refreshTable(target)
-        return MergeResult(False, tuple(touched), emptied, rows)
-    finally:
-        delete_own(spark, run_dir)
+    result = _merge_staged(spark, source, target, keys, partition_column, run_dir)
+    # Staging is kept if any step failed: it holds the rows being swapped in.
+    delete_own(spark, run_dir)
+    return result
+
+
+def _merge_staged(
+    spark, source: DataFrame, target: str, keys: list[str], partition_column: str, run_dir: str
+) -> MergeResult:
+    src_path = f"{run_dir}/source"
+    partition_last(source, partition_column).write.parquet(src_path)
+    staged = spark.read.parquet(src_path)
+    rows = check_keys(staged, keys)
+    if not table_exists(spark, target):
+        create_if_missing(staged, target, partition_column)
+        parts = tuple(r[0] for r in staged.select(partition_column).distinct().collect())
+        return MergeResult(True, parts, (), rows)
+    if rows == 0:
+        return MergeResult(False, (), (), 0)
+    order = table_columns(spark, target)
+    current = read_partitioned(spark, target, partition_column)
+    touched = touched_partitions(current, staged, keys, partition_column)
+    merged_path = f"{run_dir}/merged"
+    (
+        rows_after_merge(current, staged, keys, partition_column, touched)
+        .select(*order)
+        .write.partitionBy(partition_column)
+        .parquet(merged_path)
+    )
+    merged = spark.read.schema(current.select(*order).schema).parquet(merged_path).select(*order)
+    overwrite_partitions(merged, target, partition_column)
+    present = {r[0] for r in merged.select(partition_column).distinct().collect()}
+    emptied = tuple(v for v in touched if v not in present)
+    empty_partitions(spark, target, partition_column, list(emptied))
+    if not is_path(target):
+        spark.catalog.refreshTable(target)
+    return MergeResult(False, tuple(touched), emptied, rows)
 
 
 def match_classes(target: DataFrame, source: DataFrame, keys: Sequence[str], partition_column: str) -> DataFrame:
