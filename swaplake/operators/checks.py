@@ -143,12 +143,18 @@ def candidate_columns(schema: StructType, exclude: Iterable[str] = ()) -> list[s
     return [f.name for f in schema.fields if _atomic(f.dataType) and f.name not in skip]
 
 
+def is_unique(df: DataFrame, columns: Sequence[str]) -> bool:
+    """True when no two rows agree on ``columns``: one aggregate, combined map-side."""
+    return df.groupBy(*columns).count().where(F.col("count") > 1).limit(1).count() == 0
+
+
 def discover_key(
     df: DataFrame,
     *,
     exclude: Sequence[str] = ("load_timestamp",),
     max_width: int = 3,
-    batch: int = 8,
+    rsd: float = 0.05,
+    margin: float = 1.5,
 ) -> list[str] | None:
     """Narrowest set of columns that is NULL-free and unique over all rows.
 
@@ -157,10 +163,12 @@ def discover_key(
     wins.  Returns None when no set of up to ``max_width`` columns qualifies,
     which is certain when two rows agree on every candidate column.
 
-    The search is a few aggregate jobs, not one per set: a first pass counts
-    rows, NULLs and exact distinct values per column; a set is tested only if
-    it is NULL-free and the product of its columns' distinct counts reaches
-    the row count; surviving sets are tested ``batch`` at a time.
+    One pass counts rows and NULLs and estimates each column's distinct
+    values (HyperLogLog, no row expansion).  The estimates only prune: a set
+    is tested when its columns' estimates, each inflated by ``margin`` (ten
+    standard errors at the default precision), can reach the row count.
+    Each tested set is settled exactly by one grouping job, in the order
+    that decides ties, so the answer never rests on an estimate.
     """
     cols = candidate_columns(df.schema, exclude)
     if not cols:
@@ -168,39 +176,25 @@ def discover_key(
     first = df.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(cols)],
-        *[F.count_distinct(F.col(c)).alias(f"nd_{i}") for i, c in enumerate(cols)],
+        *[F.approx_count_distinct(F.col(c), rsd).alias(f"nd_{i}") for i, c in enumerate(cols)],
     ).first()
     n = first["n"]
     if n == 0:
         return None
     usable = [i for i, _ in enumerate(cols) if first[f"null_{i}"] == 0]
-    distinct = {i: first[f"nd_{i}"] for i in usable}
+    upper = {i: first[f"nd_{i}"] * margin for i in usable}
     for i in usable:
-        if distinct[i] == n:
+        if upper[i] >= n and is_unique(df, [cols[i]]):
             return [cols[i]]
     if max_width < 2 or len(usable) < 2:
         return None
     # Two rows equal on every usable column defeat every set: one shuffle settles it.
-    repeated = df.groupBy(*[cols[i] for i in usable]).count().where(F.col("count") > 1).limit(1)
-    if repeated.count() > 0:
+    if not is_unique(df, [cols[i] for i in usable]):
         return None
     for width in range(2, max_width + 1):
-        sets = [
-            s
-            for s in itertools.combinations(usable, width)
-            if math.prod(distinct[i] for i in s) >= n
-        ]
-        for start in range(0, len(sets), batch):
-            chunk = sets[start : start + batch]
-            counts = df.agg(
-                *[
-                    F.count_distinct(*[F.col(cols[i]) for i in s]).alias(f"s{j}")
-                    for j, s in enumerate(chunk)
-                ]
-            ).first()
-            for j, s in enumerate(chunk):
-                if counts[f"s{j}"] == n:
-                    return [cols[i] for i in s]
+        for s in itertools.combinations(usable, width):
+            if math.prod(upper[i] for i in s) >= n and is_unique(df, [cols[i] for i in s]):
+                return [cols[i] for i in s]
     return None
 
 
