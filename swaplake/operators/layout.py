@@ -50,31 +50,44 @@ def cluster_by_range(df: DataFrame, column: str, files: int) -> DataFrame:
 
 
 def _sortable(df: DataFrame, column: str):
+    """A numeric key with the column's order, for quantile bucketing."""
     t = df.schema[column].dataType.typeName()
-    if t == "timestamp":
-        return F.unix_micros(F.col(column)).cast("double")
+    c = F.col(column)
+    if t in ("timestamp", "timestamp_ntz"):
+        return F.unix_micros(c.cast("timestamp")).cast("double")
     if t == "date":
-        return F.unix_date(F.col(column)).cast("double")
-    return F.col(column).cast("double")
+        return F.unix_date(c).cast("double")
+    if t in ("string", "binary"):
+        # The first 7 bytes, right-padded, read as one number: byte order is kept.
+        return F.conv(F.rpad(F.hex(F.substring(c, 1, 7)), 14, "0"), 16, 10).cast("double")
+    return c.cast("double")
 
 
 def zorder_by(df: DataFrame, columns: Sequence[str], files: int, bits: int = 10) -> DataFrame:
     """Rows clustered on the Z-order (bit interleaving) of the columns' quantile buckets.
 
     Each column's bucket comes from approximate quantiles (one distributed
-    pass, ``2**bits`` buckets); NULLs get bucket 0.  The Z-value is built
+    pass, up to ``2**bits`` buckets, spread over the full bit range); NULLs
+    get bucket 0.  The Z-value is built
     with shifts and bitwise ORs and then range-clustered like one column.
     """
     buckets = 2**bits
     staged = df.select("*", *[_sortable(df, c).alias(f"_z{i}") for i, c in enumerate(columns)])
+    top = buckets - 1
     for i in range(len(columns)):
         disc = QuantileDiscretizer(
             numBuckets=buckets, inputCol=f"_z{i}", outputCol=f"_b{i}", handleInvalid="keep", relativeError=1e-4
         )
-        staged = disc.fit(staged).transform(staged)
+        model = disc.fit(staged)
+        found = max(len(model.getSplits()) - 1, 1)
+        staged = model.transform(staged)
+        # Spread the buckets found (few, for a column with few values) over the
+        # whole bit range, so every column weighs equally in the interleaving.
         staged = staged.withColumn(
             f"_b{i}",
-            F.when(F.col(f"_z{i}").isNull(), F.lit(0)).otherwise(F.col(f"_b{i}").cast("long") + 1),
+            F.when(F.col(f"_z{i}").isNull(), F.lit(0).cast("long")).otherwise(
+                F.floor((F.col(f"_b{i}") + 1) * top / found).cast("long")
+            ),
         )
     n = len(columns)
     z = F.lit(0).cast("long")

@@ -52,3 +52,11 @@ def test_compaction_law(spark, sf001, scratch):
     for r in stats:
         assert r.biggest <= per_file
         assert r.files == -(-r.rows // per_file)
+
+
+def test_zorder_on_a_string_and_a_number(spark, sf001, scratch):
+    events = read_dataset(spark, sf001, "market_events")
+    layout.zorder_by(events, ["network", "amount"], 8).write.parquet(f"{scratch}/zs")
+    out = spark.read.parquet(f"{scratch}/zs")
+    assert same_rows(events, out)
+    assert layout.files_covering(out, "network", "arbor") < 8
