@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from swaplake.operators.dedup import LATEST_ORDER, latest_per_key
 from swaplake.operators.flatten import to_silver
 from swaplake.operators.gold import daily_transaction_customer
-from swaplake.operators.partitions import overwrite_partitions, table_exists
+from swaplake.operators.partitions import empty_partitions, overwrite_partitions, table_exists
 from swaplake.operators.upsert import MergeResult, merge
 from swaplake.plans.ingest import read_bronze
 from swaplake.schemas import GOLD, SILVER, SILVER_COLUMNS, SILVER_KEYS
@@ -78,16 +78,16 @@ def refresh_gold(
     """Recompute gold for ``days`` (all days when None) and replace those gold partitions.
 
     A day that no longer has silver rows gets its gold partition emptied.
+    Other gold days are not read or rewritten.
     """
     rows = read_silver(spark, silver, None if days is None else list(days))
     summary = daily_transaction_customer(rows).select(*GOLD.fieldNames())
-    if days is not None and table_exists(spark, gold):
-        present = {r[0] for r in summary.select("txn_date").distinct().collect()}
-        missing = [d for d in days if d not in present]
-        if missing:
-            from swaplake.operators.partitions import empty_partitions
-
-            empty_partitions(spark, gold, "txn_date", missing)
+    if table_exists(spark, gold):
+        # Distinct values of the partition column come from the file listing alone.
+        present = {r[0] for r in rows.select("txn_date").distinct().collect()}
+        scope = days if days is not None else [r[0] for r in read_gold(spark, gold).select("txn_date").distinct().collect()]
+        missing = sorted({d for d in scope if d not in present})
+        empty_partitions(spark, gold, "txn_date", missing)
     overwrite_partitions(summary, gold, "txn_date")
 
 
