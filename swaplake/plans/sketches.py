@@ -9,13 +9,19 @@ from swaplake.functions.time import utc_day
 from swaplake.plans import inputs
 
 
-def approx_distinct_customers_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per UTC day and network (HyperLogLog++), exact row count."""
+def approx_distinct_customers_daily(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per UTC day and network, exact row count.
+
+    A DataSketches HLL sketch per group (``2**lg_k`` registers, about 0.8%
+    relative standard error at the default; exact for small groups).  The
+    sketches are mergeable, so weekly or per-network rollups can union them
+    instead of re-reading transactions.
+    """
     latest = inputs.latest(spark, tables_dir).where(
         F.col("customer_id").isNotNull() & F.col("transaction_time").isNotNull()
     )
     return latest.groupBy(utc_day(F.col("transaction_time")).alias("day"), "network").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("double").alias("customers_estimate"),
         F.count(F.lit(1)).alias("transactions"),
     )
 
