@@ -83,6 +83,7 @@ def test_resume_redoes_a_half_written_day(spark, scratch):
 def test_dispatch_statuses(spark, scratch):
     root, bronze = landing(scratch), f"{scratch}/bronze"
     at = dt.datetime(2024, 1, 1)
+    # Made-up run requests for the test, including a logged repeat and bad dates.
     requests = spark.createDataFrame(
         [(1, at, "2023-10-28T23:30:00-05:00", "u"), (1, at, "2023-10-28T23:30:00-05:00", "u"),
          (2, at, "2023-10-30", "u"), (3, at, "2023-02-30", "u"), (4, at, None, "u")],
