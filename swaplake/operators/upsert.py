@@ -129,9 +129,15 @@ def merge(
     keys: Sequence[str],
     partition_column: str,
     staging_dir: str,
+    *,
+    keys_checked: bool = False,
 ) -> MergeResult:
     """Upsert ``source`` into the partitioned table ``target`` (a name or a path).
 
+    ``keys_checked=True`` skips the NULL and repeated key check (a shuffle of
+    the source keys) for a source that is one row per non-NULL key by
+    construction, such as the output of a latest-version reduction.
+
     ``staging_dir`` is a folder on shared storage; the merge makes a fresh
     sub-folder there and removes only that sub-folder once it succeeded.
     A merge that failed part-way is repaired by running it again with the
@@ -140,19 +146,19 @@ def merge(
     spark = source.sparkSession
     keys = list(keys)
     run_dir = f"{staging_dir.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    result = _merge_staged(spark, source, target, keys, partition_column, run_dir)
+    result = _merge_staged(spark, source, target, keys, partition_column, run_dir, keys_checked)
     # Staging is kept if any step failed: it holds the rows being swapped in.
     delete_own(spark, run_dir)
     return result
 
 
 def _merge_staged(
-    spark, source: DataFrame, target: str, keys: list[str], partition_column: str, run_dir: str
+    spark, source: DataFrame, target: str, keys: list[str], partition_column: str, run_dir: str, keys_checked: bool
 ) -> MergeResult:
     src_path = f"{run_dir}/source"
     partition_last(source, partition_column).write.parquet(src_path)
     staged = spark.read.parquet(src_path)
-    rows = check_keys(staged, keys)
+    rows = staged.count() if keys_checked else check_keys(staged, keys)
     if not table_exists(spark, target):
         create_if_missing(staged, target, partition_column)
         parts = tuple(r[0] for r in staged.select(partition_column).distinct().collect())

@@ -64,7 +64,7 @@ def refresh_silver(
         rejected.write.mode("append").partitionBy("txn_date").parquet(quarantine)
         if exists(spark, quarantine):
             quarantined = spark.read.schema(SILVER).parquet(quarantine).count()
-    result = merge(latest, silver, list(SILVER_KEYS), "txn_date", staging_dir)
+    result = merge(latest, silver, list(SILVER_KEYS), "txn_date", staging_dir, keys_checked=True)
     return RefreshResult(result, quarantined)
 
 
