@@ -26,9 +26,8 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_tables() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
+    """Small tables with NULLs, repeated rows and repeated keys, beside the scale folders."""
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture()
