@@ -10,6 +10,7 @@ from swaplake.functions.time import day_text_to_date, utc_day_of_epoch
 from swaplake.plans import inputs
 from swaplake.schemas import SILVER_COLUMNS
 
+
 def _m():
     return F.col("market_execution_json")
 RECORD = ["network", "id", "customer_id", "date", X.PAYLOAD]

@@ -19,6 +19,7 @@ from swaplake.operators.partitions import partition_last
 from swaplake.plans import inputs
 from swaplake.schemas import SILVER_COLUMNS
 
+
 def _m():
     return F.col("market_execution_json")
 
@@ -52,26 +53,32 @@ def _per_record(spark: SparkSession, tables_dir: str, *cols) -> DataFrame:
 
 
 def record_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source and destination amounts of every landed record, as landed."""
     return swap_amounts(_raw(spark, tables_dir), "file_path", "id")
 
 
 def record_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event time of every landed record as an exact UTC instant."""
     return _per_record(spark, tables_dir, X.transaction_time(F.col("date")).alias("transaction_time"))
 
 
 def record_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Execution plan of every landed record: 'pool' or 'order_book'."""
     return _per_record(spark, tables_dir, X.execution_plan(_m()).alias("execution_plan"))
 
 
 def record_first_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-hop pool of each split swap of every landed record."""
     return _per_record(spark, tables_dir, X.first_hop_pools(_m()).alias("pool_id"))
 
 
 def record_first_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First filled order of each hybrid split result of every landed record."""
     return _per_record(spark, tables_dir, X.first_order_fills(_m()).alias("order_book_id"))
 
 
 def record_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token and whole-number amount of the first protocol fee of every landed record."""
     return _per_record(
         spark,
         tables_dir,
@@ -81,6 +88,7 @@ def record_fees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_swap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split swaps or split results of every landed record."""
     return _per_record(spark, tables_dir, X.swap_count(_m()).alias("swap_count"))
 
 
