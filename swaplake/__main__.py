@@ -8,6 +8,8 @@ Commands
   cluster         rewrite a named table clustered by one column
   zorder          rewrite a named table z-ordered by several columns
   compact         compact a partitioned Parquet folder in place
+  stream-bronze   append landed files to bronze as they arrive
+  stream-silver   merge landed files into silver (and gold) as they arrive
 """
 
 from __future__ import annotations
@@ -99,6 +101,21 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--partition-column", default="txn_date")
     p.add_argument("--rows-per-file", type=int, required=True)
 
+    for name in ("stream-bronze", "stream-silver"):
+        p = sub.add_parser(name)
+        p.add_argument("--landing", required=True)
+        p.add_argument("--checkpoint", required=True)
+        p.add_argument("--max-files-per-trigger", type=int, default=500)
+        p.add_argument("--available-now", action="store_true", help="process what has landed, then stop")
+        if name == "stream-bronze":
+            p.add_argument("--bronze", required=True)
+        else:
+            p.add_argument("--silver", required=True)
+            p.add_argument("--versions", required=True)
+            p.add_argument("--staging", required=True)
+            p.add_argument("--quarantine", required=True)
+            p.add_argument("--gold")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"swaplake-{args.command}").getOrCreate()
 
@@ -136,6 +153,20 @@ def main(argv: list[str] | None = None) -> None:
         else:
             rows = layout.zorder_by(rows, args.column, args.files)
         layout.rewrite_table(spark, args.table, rows, args.location)
+    elif args.command in ("stream-bronze", "stream-silver"):
+        from swaplake.streaming.landing import landing_stream
+
+        stream = landing_stream(spark, args.landing, max_files_per_trigger=args.max_files_per_trigger)
+        if args.command == "stream-bronze":
+            from swaplake.streaming.bronze import start_bronze_stream
+
+            query = start_bronze_stream(stream, args.bronze, args.checkpoint, available_now=args.available_now)
+        else:
+            from swaplake.streaming.silver import SilverBatchMerge, start_silver_stream
+
+            handler = SilverBatchMerge(args.silver, args.versions, args.staging, args.quarantine, args.gold)
+            query = start_silver_stream(stream, handler, args.checkpoint, available_now=args.available_now)
+        query.awaitTermination()
     elif args.command == "compact":
         from swaplake.operators.layout import compact_partitions
         from swaplake.operators.partitions import read_partitioned
