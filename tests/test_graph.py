@@ -41,6 +41,20 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_shuffled_chain_and_large_star(spark):
+    rnd = random.Random(5)
+    chain = rnd.sample(range(10, 10**6), 2000)
+    edges = [("chain", a, b) for a, b in zip(chain, chain[1:])] + [("star", 7, n) for n in range(100, 5100)]
+    nodes = [("chain", n) for n in chain] + [("star", 7)] + [("star", n) for n in range(100, 5100)]
+    got = connected_components(
+        spark.createDataFrame(nodes, "grp string, node bigint"),
+        spark.createDataFrame(edges, "grp string, src bigint, dst bigint"),
+        group="grp",
+    )
+    sizes = {(r.grp, r.component): r["count"] for r in got.groupBy("grp", "component").count().collect()}
+    assert sizes == {("chain", min(chain)): 2000, ("star", 7): 5001}
+
+
 def test_pool_components_report_matches_union_find(spark, sf001):
     from swaplake.plans import pools
     from swaplake.plans.inputs import LANDING_VIEWS_SQL
