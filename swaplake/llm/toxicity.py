@@ -25,10 +25,16 @@ from swaplake.llm.words import SpanHashes, segments, word_spans
 
 THRESHOLD = 0.7
 SAMPLE_DOCS = 3000
-FEATURE_BITS = 18
-#: Bytes of a word that its beginnings keep.
-BEGINNINGS = (4, 5, 6)
+FEATURE_BITS = 20
+#: Bytes that the beginnings of longer words keep.
+BEGINNINGS = range(4, 11)
+#: Standard errors by which a feature must be over-represented in toxic documents.
+EVIDENCE = 3.0
+#: And how many times as common it must be there.
+LEAST_ODDS = 10.0
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?\n"))
+#: Lower-cased ASCII letters and the bytes of all other characters make up words.
+_NO_LETTER = (np.arange(256) < 128) & ~np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
 
 
 class Sentences(NamedTuple):
@@ -41,18 +47,19 @@ class Sentences(NamedTuple):
 
 
 def read_sentences(text: str | None) -> Sentences:
-    """Features and byte spans of every sentence.  A sentence ends with a word whose last byte is ``. ! ?`` or a line's end."""
+    """Features and byte spans of every sentence that has a word; it ends with ``. ! ?`` or the line."""
     found, offset = [], 0
     for segment in segments((text or "").encode().lower()):
         codes = np.frombuffer(segment, np.uint8)
-        starts, ends = word_spans(codes)
+        starts, ends = word_spans(codes, _NO_LETTER)
         if len(starts):
             hashes = SpanHashes(codes)
-            words = np.stack([hashes(starts, ends)] + [hashes(starts, np.minimum(ends, starts + n)) for n in BEGINNINGS], 1)
+            whole = hashes(starts, ends)
+            # A word that is no longer than a beginning has itself instead.
+            words = np.stack([whole] + [np.where(ends - starts > n, hashes(starts, np.minimum(ends, starts + n)) * np.uint64(3), whole) for n in BEGINNINGS], 1)
             features = (words >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
-            last = _SENTENCE_ENDS[codes[ends - 1]] | _SENTENCE_ENDS[codes[np.minimum(ends, len(codes) - 1)]]
-            last[-1] = True
-            stop = np.flatnonzero(last)
+            stops = np.r_[0, np.cumsum(_SENTENCE_ENDS[codes])]
+            stop = np.flatnonzero(np.r_[stops[starts[1:]] > stops[ends[:-1]], True])
             begin = np.r_[0, stop[:-1] + 1]
             found.append((features, np.diff(stop, prepend=-1), starts[begin] + offset, ends[stop] + offset))
         offset += len(segment)
@@ -63,15 +70,25 @@ def read_sentences(text: str | None) -> Sentences:
     return Sentences(features.ravel(), np.r_[0, np.cumsum(words)[:-1]] * features.shape[1], starts, ends)
 
 
-def _sentence_logits(weights: np.ndarray, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(weights[features], first) + weights[-1]
-
-
 def _log_clean(logits: np.ndarray) -> np.ndarray:
     """log(1 - p) of sentences."""
     return -np.logaddexp(0, logits)
 
 
+def _telling(features: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Whether each feature is far more common in toxic documents than in clean ones, and not by chance.
+
+    The others keep weight zero; else rare words of toxic documents would take the blame.
+    """
+    pairs = np.unique(documents.astype(np.int64) << FEATURE_BITS | features)
+    owner, feature = pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
+    found = np.bincount(feature, toxic[owner], 1 << FEATURE_BITS)
+    everywhere = np.bincount(feature, minlength=1 << FEATURE_BITS)
+    expected = everywhere * toxic.mean()
+    odds = found * (1 - toxic).sum() >= LEAST_ODDS * (everywhere - found) * toxic.sum()
+    return odds & (found - expected > EVIDENCE * np.sqrt(expected + 1))
+
+
 class ToxicityModel:
     """``weights`` has one entry per hashed feature and the intercept last."""
 
@@ -79,46 +96,50 @@ class ToxicityModel:
         self.weights = weights
 
     @classmethod
-    def fit(cls, texts: list[str | None], labels: np.ndarray, importance: np.ndarray, rounds: int = 60, rate: float = 0.3) -> ToxicityModel:
+    def fit(cls, texts: list[str | None], labels: np.ndarray, importance: np.ndarray, rounds: int = 200, rate: float = 0.3) -> ToxicityModel:
         """Gradient steps with per-feature step sizes on the noisy-or likelihood of the document labels."""
         read = [(s, y, i) for s, y, i in zip(map(read_sentences, texts), labels, importance) if len(s.first)]
         weights = np.zeros((1 << FEATURE_BITS) + 1)
         weights[-1] = -4.0
         if not read:
             return cls(weights)
-        features = np.concatenate([s.features for s, _, _ in read])
-        sizes = np.cumsum([0] + [len(s.features) for s, _, _ in read])
-        first = np.concatenate([s.first + at for (s, _, _), at in zip(read, sizes)])
         sentences = np.array([len(s.first) for s, _, _ in read])
-        documents = np.r_[0, np.cumsum(sentences)[:-1]]
-        length = np.diff(np.r_[first, len(features)])
         toxic = np.array([y for _, y, _ in read], float)
         importance = np.array([i for _, _, i in read], float)
         importance /= importance.sum()
-        squares = np.full(len(weights), 1e-8)
+        features = np.concatenate([s.features for s, _, _ in read])
+        sizes = np.concatenate([np.diff(s.first, append=len(s.features)) for s, _, _ in read])
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        documents = np.repeat(np.arange(len(read)), sentences)
+        telling = _telling(features, documents[owner], toxic)
+        kept = telling[features]
+        used, features = np.flatnonzero(telling), (np.cumsum(telling) - 1)[features[kept]]
+        suspect, owner = np.unique(owner[kept], return_inverse=True)
+        documents = documents[suspect]
+        fitted = np.r_[np.zeros(len(used)), weights[-1]]
+        squares = np.full(len(fitted), 1e-6)
         for _ in range(rounds):
-            logits = _sentence_logits(weights, features, first)
-            clean = np.exp(np.add.reduceat(_log_clean(logits), documents))
+            logits = np.bincount(owner, fitted[features], len(suspect)) + fitted[-1]
+            clean = np.exp(np.bincount(documents, _log_clean(logits), len(read)))
             # d loss / d logit: p for clean documents, p * (1 - 1 / P(document is toxic)) for toxic ones.
             blame = importance * np.where(toxic > 0, -clean / np.maximum(1 - clean, 1e-9), 1.0)
-            step = np.repeat(blame, sentences) / (1 + np.exp(-logits))
-            gradient = np.bincount(features, np.repeat(step, length), len(weights))
+            step = blame[documents] * np.exp(-np.logaddexp(0, -logits))
+            gradient = np.bincount(features, step[owner], len(fitted)) + 1e-5 * fitted
             gradient[-1] = step.sum()
-            gradient[:-1] += 1e-6 * weights[:-1]
             squares += gradient**2
-            weights -= rate * gradient / np.sqrt(squares)
+            fitted -= rate * gradient / np.sqrt(squares)
+        weights[used], weights[-1] = fitted[:-1], fitted[-1]
         return cls(weights)
 
     def sentence_scores(self, sentences: Sentences) -> np.ndarray:
+        """P(offending); zero for sentences without any word that tells toxic documents from clean ones."""
         if not len(sentences.first):
             return np.zeros(0)
-        return 1 / (1 + np.exp(-_sentence_logits(self.weights, sentences.features, sentences.first)))
+        evidence = np.add.reduceat(self.weights[sentences.features], sentences.first)
+        return np.where(evidence != 0, np.exp(-np.logaddexp(0, -evidence - self.weights[-1])), 0.0)
 
     def score(self, text: str | None) -> float:
-        sentences = read_sentences(text)
-        if not len(sentences.first):
-            return 0.0
-        return float(-np.expm1(_log_clean(_sentence_logits(self.weights, sentences.features, sentences.first)).sum()))
+        return float(1 - np.prod(1 - self.sentence_scores(read_sentences(text))))
 
     def offending(self, text: str | None, threshold: float = 0.5) -> list[str]:
         """The sentences that score ``threshold`` or more."""

@@ -26,9 +26,9 @@ def segments(data: bytes, size: int = _SEGMENT) -> Iterator[bytes]:
         yield data[start:]
 
 
-def word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and end of every word."""
-    edges = np.flatnonzero(np.diff(~_SPACES[codes], prepend=False, append=False))
+def word_spans(codes: np.ndarray, outside: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; ``outside`` tells for each byte value whether it separates words."""
+    edges = np.flatnonzero(np.diff(~outside[codes], prepend=False, append=False))
     return edges[::2], edges[1::2]
 
 
