@@ -75,20 +75,33 @@ def _log_clean(logits: np.ndarray) -> np.ndarray:
     return -np.logaddexp(0, logits)
 
 
-def _telling(features: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _telling(read: list[Sentences], toxic: np.ndarray) -> np.ndarray:
     """Whether each feature is far more common in toxic documents than in clean ones, and not by chance.
 
     The others keep weight zero; else rare words of toxic documents would take the blame.
     """
-    pairs = np.unique(documents.astype(np.int64) << FEATURE_BITS | features)
-    owner, feature = pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
-    found = np.bincount(feature, toxic[owner], 1 << FEATURE_BITS)
-    everywhere = np.bincount(feature, minlength=1 << FEATURE_BITS)
+    found, everywhere = np.zeros((2, 1 << FEATURE_BITS))
+    for sentences, label in zip(read, toxic):
+        own = np.unique(sentences.features)
+        everywhere[own] += 1
+        found[own] += label
     expected = everywhere * toxic.mean()
     odds = found * (1 - toxic).sum() >= LEAST_ODDS * (everywhere - found) * toxic.sum()
     return odds & (found - expected > EVIDENCE * np.sqrt(expected + 1))
 
 
+def _evidence(read: list[Sentences], telling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Telling features, the sentence that has each, and the document of each of these sentences."""
+    features, owners, documents = [], [], []
+    for i, sentences in enumerate(read):
+        at = np.flatnonzero(telling[sentences.features])
+        suspects, owner = np.unique(np.searchsorted(sentences.first, at, "right"), return_inverse=True)
+        features.append(sentences.features[at])
+        owners.append(owner + len(documents))
+        documents += [i] * len(suspects)
+    return np.concatenate(features), np.concatenate(owners), np.array(documents, int)
+
+
 class ToxicityModel:
     """``weights`` has one entry per hashed feature and the intercept last."""
 
@@ -103,23 +116,16 @@ class ToxicityModel:
         weights[-1] = -4.0
         if not read:
             return cls(weights)
-        sentences = np.array([len(s.first) for s, _, _ in read])
         toxic = np.array([y for _, y, _ in read], float)
         importance = np.array([i for _, _, i in read], float)
         importance /= importance.sum()
-        features = np.concatenate([s.features for s, _, _ in read])
-        sizes = np.concatenate([np.diff(s.first, append=len(s.features)) for s, _, _ in read])
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        documents = np.repeat(np.arange(len(read)), sentences)
-        telling = _telling(features, documents[owner], toxic)
-        kept = telling[features]
-        used, features = np.flatnonzero(telling), (np.cumsum(telling) - 1)[features[kept]]
-        suspect, owner = np.unique(owner[kept], return_inverse=True)
-        documents = documents[suspect]
+        telling = _telling([s for s, _, _ in read], toxic)
+        features, owner, documents = _evidence([s for s, _, _ in read], telling)
+        used, features = np.flatnonzero(telling), (np.cumsum(telling) - 1)[features]
         fitted = np.r_[np.zeros(len(used)), weights[-1]]
         squares = np.full(len(fitted), 1e-6)
         for _ in range(rounds):
-            logits = np.bincount(owner, fitted[features], len(suspect)) + fitted[-1]
+            logits = np.bincount(owner, fitted[features], len(documents)) + fitted[-1]
             clean = np.exp(np.bincount(documents, _log_clean(logits), len(read)))
             # d loss / d logit: p for clean documents, p * (1 - 1 / P(document is toxic)) for toxic ones.
             blame = importance * np.where(toxic > 0, -clean / np.maximum(1 - clean, 1e-9), 1.0)
