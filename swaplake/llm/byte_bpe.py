@@ -3,9 +3,9 @@
 A text is split by the vocabulary's pattern and every piece is encoded on its
 own.  Applying merges one by one costs time that grows with the square of a
 piece.  This encoder searches instead: an Aho-Corasick automaton (over the
-bytes read as Latin-1, the form it takes) lists the tokens that start at each
-byte, and the search takes the longest one that fits behind the token before
-it, stepping back when none does.  Two tokens *fit* when merging their joined
+bytes read as Latin-1, the form it takes) finds the longest token that starts
+at a byte, and the search takes it or the longest shorter one that fits behind
+the token before it, stepping back when none does.  Two tokens *fit* when merging their joined
 bytes gives exactly these two tokens again.  A sequence in which all
 neighbours fit is the one that merging yields, and each prefix of a piece has
 only one such sequence, so no byte's candidates are ever tried twice and the
@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from functools import lru_cache
 from itertools import chain
 
@@ -72,12 +73,17 @@ class ByteBpe:
     def __init__(self, ranks: bytes, pattern: str = PATTERN):
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ids.items()}
+        #: The longest other token that each token begins with.
+        self.shorter = {
+            rank: next((self.ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), None)
+            for token, rank in self.ids.items()
+        }
         self.pattern = regex.compile(pattern)
         self.fits = _Remembered(self._fits, 1_000_000)
         self.chunk_ids = _Remembered(self._encode_chunk)
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ids.items():
-            self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
+            self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
 
     def merge(self, data: bytes) -> list[int]:
@@ -102,32 +108,32 @@ class ByteBpe:
         if piece in self.ids:
             return [self.ids[piece]]
         text = piece.decode("latin-1")
-        found = [token for _, (_, token) in self.automaton.iter_long(text)]
+        found = [token for _, token in self.automaton.iter_long(text)]
         if all(map(self.fits.__getitem__, zip(found, found[1:]))):
             return found
-        return self._search(piece, text)
+        return self._search(text)
 
-    def _search(self, piece: bytes, text: str) -> list[int]:
+    def _search(self, text: str) -> list[int]:
         """The fitting sequence for a piece whose successive longest matches don't all fit."""
-        untried: list[list[int]] = [[] for _ in piece]
-        for end, (length, token) in self.automaton.iter(text):
-            untried[end + 1 - length].append(token)  # shorter tokens come first, so pop() takes the longest
+        untried: dict[int, int | None] = {}  # by position, the next token to try there
         found: list[int] = []
         at = 0
-        while at < len(piece):
-            while untried[at]:
-                token = untried[at].pop()
-                if self.fits[(*found[-1:], token)]:
-                    found.append(token)
-                    at += len(self.tokens[token])
-                    break
-            else:
+        while at < len(text):
+            token = untried[at] if at in untried else next(self.automaton.iter_long(text, at))[1]
+            while token is not None and not self.fits[(*found[-1:], token)]:
+                token = self.shorter[token]
+            if token is None:
+                untried[at] = None
                 at -= len(self.tokens[found.pop()])
+            else:
+                untried[at] = self.shorter[token]
+                found.append(token)
+                at += len(self.tokens[token])
         return found
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids = chain.from_iterable(self.encode_piece(piece.encode()) for piece in self.pattern.findall(chunk))
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        ids = list(chain.from_iterable(self.encode_piece(piece.encode()) for piece in self.pattern.findall(chunk)))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         if len(text) > _LONG_TEXT:
