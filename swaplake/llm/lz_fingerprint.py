@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import BinaryType, DoubleType
 
 SLOTS = 128
 
@@ -46,24 +46,24 @@ def phrase_hashes(data: bytes) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def fingerprint(text: str | None) -> str:
-    """Signature of ``SLOTS`` numbers of four hex digits; 0000 marks a slot without phrases."""
+def fingerprint(text: str | None) -> bytes:
+    """Signature of ``SLOTS`` two-byte numbers; zero marks a slot without phrases."""
     hashes = np.sort(phrase_hashes((text or "").encode()))
     slots = (hashes >> np.uint64(57)).astype(int)
     least = np.flatnonzero(np.diff(slots, prepend=-1))
     signature = np.zeros(SLOTS, ">u2")
     signature[slots[least]] = np.maximum(hashes[least] & np.uint64(0xFFFF), 1)
-    return signature.tobytes().hex()
+    return signature.tobytes()
 
 
-@F.arrow_udf(StringType())
+@F.arrow_udf(BinaryType())
 def fingerprint_column(texts: pa.Array) -> pa.Array:
     """The fingerprint of each text."""
-    return pa.array((fingerprint(t.as_py()) for t in texts), pa.string())
+    return pa.array((fingerprint(t.as_py()) for t in texts), pa.binary())
 
 
 def _signatures(fingerprints: pa.Array) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex("".join(fingerprints.to_pylist())), ">u2").reshape(-1, SLOTS)
+    return np.frombuffer(b"".join(fingerprints.to_pylist()), ">u2").reshape(-1, SLOTS)
 
 
 @F.arrow_udf(DoubleType())
