@@ -42,7 +42,7 @@ _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 #: Texts are cut into chunks piecemeal beyond this length, so that their chunks need not all exist at once.
 _LONG_TEXT = 1_000_000
-_REMEMBERED = 600_000
+_REMEMBERED = 250_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -79,7 +79,7 @@ class ByteBpe:
             for token, rank in self.ids.items()
         }
         self.pattern = regex.compile(pattern)
-        self.fits = _Remembered(self._fits, 1_000_000)
+        self.fits = _Remembered(self._fits)
         self.chunk_ids = _Remembered(self._encode_chunk)
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ids.items():
