@@ -25,7 +25,6 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swaplake.operators.joins import broadcast_if_small
 from swaplake.session import ensure_checkpoint_dir
 
 
@@ -119,7 +118,7 @@ def exact_file_groups(df: DataFrame, partition_column: str, rows_per_file: int)
     offsets = counts.select(
         partition_column, "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     ).checkpoint()
-    grouped = numbered.join(broadcast_if_small(offsets), [partition_column, "_split"]).withColumn(
+    grouped = numbered.join(offsets, [partition_column, "_split"]).withColumn(
         "_group", F.floor((F.col("_offset") + F.col("_local")) / rows_per_file)
     )
     return grouped.drop("_split", "_mono", "_local", "_offset")

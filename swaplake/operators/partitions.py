@@ -17,9 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from swaplake.sources.scratch import stored
 from swaplake.sources.tables import is_path
 
 
+#: Folder name that Spark gives the partition of NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 class PartitionMismatch(ValueError):
     """Input rows fall outside the partition being replaced."""
 
@@ -102,11 +107,11 @@ def partition_text(value) -> str:
 
 
 def _literal(value) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def partition_path(root: str, column: str, value) -> str:
-    return f"{root.rstrip('/')}/{column}={value}"
+    return f"{root.rstrip('/')}/{column}={NULL_PARTITION if value is None else value}"
 
 
 def check_partition(df: DataFrame, column: str, value) -> int:
@@ -135,6 +140,9 @@ def replace_partition(df: DataFrame, target: str, column: str, value, *, verify:
     ``verify=False`` skips the check (and the extra pass over the input it
     costs) when the caller's read already fixes every row's partition value;
     the row count is then not known here and None is returned.
+
+    The new rows are computed and stored in the shared folder before the old
+    partition is touched, so an input that fails to read leaves it as it was.
     """
     spark = df.sparkSession
     value = partition_text(value)
@@ -145,14 +153,15 @@ def replace_partition(df: DataFrame, target: str, column: str, value, *, verify:
             if table_exists(spark, target)
             else [c for c in df.columns if c != column]
         )
-        df.select(*order).write.mode("overwrite").parquet(partition_path(target, column, value))
+        new = stored(df.select(*order), "partition")
+        new.write.mode("overwrite").parquet(partition_path(target, column, value))
         return rows
     if not table_exists(spark, target):
         create_if_missing(df, target, column)
         return rows
     order = [c for c in spark.table(target).columns if c != column]
     view = f"replace_src_{uuid.uuid4().hex}"
-    df.select(*order).createOrReplaceTempView(view)
+    stored(df.select(*order), "partition").createOrReplaceTempView(view)
     try:
         spark.sql(
             f"INSERT OVERWRITE TABLE {target} PARTITION ({column} = {_literal(value)}) "

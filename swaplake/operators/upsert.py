@@ -114,7 +114,10 @@ def rows_after_merge(
     key.
     """
     keys = list(keys)
-    in_touched = current.where(F.col(partition_column).isin(list(touched)))
+    in_touched = current.where(
+        F.col(partition_column).isin([v for v in touched if v is not None])
+        | (F.col(partition_column).isNull() if None in touched else F.lit(False))
+    )
     kept = (
         in_touched.where(has_keys(keys))
         .join(source.select(*keys), keys, "left_anti")
@@ -140,8 +143,10 @@ def merge(
 
     ``staging_dir`` is a folder on shared storage; the merge makes a fresh
     sub-folder there and removes only that sub-folder once it succeeded.
-    A merge that failed part-way is repaired by running it again with the
-    same source: the touched partitions are found afresh from the target.
+    A merge that was stopped before it began to replace partitions can simply
+    be run again.  Once it has begun, staging is the only full copy of the
+    partition being replaced; it is kept, and its ``merged`` folder holds
+    every touched partition as it should be.
     """
     spark = source.sparkSession
     keys = list(keys)

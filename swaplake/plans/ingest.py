@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from swaplake.operators.partitions import partition_path, replace_partition
+from swaplake.operators.partitions import replace_partition
 from swaplake.schemas import BRONZE, RAW
 from swaplake.sources.fs import has_marker, list_dirs
 from swaplake.sources.landing import read_landing
@@ -53,7 +53,7 @@ def run_day(text: str | None) -> str | None:
 def run_day_column(text: F.Column) -> F.Column:
     """`run_day` as a Column expression."""
     day = F.substring_index(text, "T", 1)
-    valid = day.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(day, "yyyy-MM-dd").isNotNull()
+    valid = day.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(day, "yyyy-MM-dd").isNotNull() & (day >= "0001")
     return F.when(valid, day)
 
 
@@ -175,7 +175,3 @@ def dispatch_requests(
 def read_bronze(spark: SparkSession, bronze: str, days: Iterable[str] | None = None) -> DataFrame:
     """Bronze rows (declared order, ``txn_date`` as text), optionally only some days."""
     return read_table(spark, bronze, days, schema=BRONZE)
-
-
-def bronze_partition_path(bronze: str, day: str) -> str:
-    return partition_path(bronze, "txn_date", day)

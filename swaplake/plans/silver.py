@@ -24,6 +24,7 @@ from swaplake.operators.upsert import MergeResult, merge
 from swaplake.plans.ingest import read_bronze
 from swaplake.schemas import GOLD, SILVER, SILVER_COLUMNS, SILVER_KEYS
 from swaplake.sources.fs import exists
+from swaplake.sources.scratch import stored
 from swaplake.sources.tables import read_table
 
 
@@ -42,28 +43,36 @@ def silver_source(bronze_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return latest, rejected
 
 
+def _replace_quarantine(spark: SparkSession, rejected: DataFrame, quarantine: str, days: list[str] | None) -> int:
+    """Make ``rejected`` the quarantined rows of ``days`` (None: of all days) and count them."""
+    if exists(spark, quarantine):
+        old = read_table(spark, quarantine, days, schema=SILVER).select("txn_date").distinct()
+        gone = old.join(rejected.select("txn_date"), "txn_date", "left_anti")
+        empty_partitions(spark, quarantine, "txn_date", [r[0] for r in gone.collect()])
+    writer = rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("txn_date").parquet(quarantine)
+    return rejected.count()
+
+
 def refresh_silver(
     spark: SparkSession,
     bronze: str,
     silver: str,
     *,
     staging_dir: str,
-    quarantine: str | None = None,
+    quarantine: str,
     days: Iterable[str] | None = None,
 ) -> RefreshResult:
     """Upsert all of bronze (or only ``days``) into silver by (network, transaction_id).
 
-    Only the chosen bronze partitions are read.  Rows with a NULL key are
-    appended to ``quarantine`` when given.  Silver is created on the first
-    run.
+    Only the chosen bronze partitions are read.  Rows with a NULL key go to
+    ``quarantine``, where they replace those of earlier refreshes of the same
+    days; the result counts this run's.  Silver is created on the first run.
     """
+    days = None if days is None else list(days)
     rows = read_bronze(spark, bronze, days)
     latest, rejected = silver_source(rows)
-    quarantined = 0
-    if quarantine is not None:
-        rejected.write.mode("append").partitionBy("txn_date").parquet(quarantine)
-        if exists(spark, quarantine):
-            quarantined = spark.read.schema(SILVER).parquet(quarantine).count()
+    quarantined = _replace_quarantine(spark, stored(rejected, "rejected"), quarantine, days)
     result = merge(latest, silver, list(SILVER_KEYS), "txn_date", staging_dir, keys_checked=True)
     return RefreshResult(result, quarantined)
 

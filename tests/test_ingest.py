@@ -96,3 +96,36 @@ def test_dispatch_statuses(spark, scratch):
         (3, "2023-02-30", None, "invalid_date", None),
         (4, None, None, "invalid_date", None),
     ]
+
+
+def test_malformed_file_leaves_the_old_day(spark, scratch):
+    root, bronze = landing(scratch), f"{scratch}/bronze-old"
+    loaded = ingest_day(spark, root, "2023-10-28", bronze)
+    # Deliberately broken JSON, made up for the test.
+    with open(f"{root}/net_a/txn_date=2023-10-28/0/broken.json", "w") as f:
+        f.write('{"id": ')
+    with pytest.raises(Exception):
+        ingest_day(spark, root, "2023-10-28", bronze)
+    assert read_bronze(spark, bronze).count() == loaded
+
+
+def test_repeated_refresh_leaves_quarantine_unchanged(spark, scratch):
+    from swaplake.plans.silver import refresh_silver
+
+    root, bronze = f"{scratch}/unstructured_data", f"{scratch}/bronze-nulls"
+    write_file(root, "net_a", "2023-10-28", "0", "a.json", [*GOLDEN_A, {**GOLDEN_A[0], "id": None}])
+    ingest_day(spark, root, "2023-10-28", bronze)
+    for _ in range(2):
+        result = refresh_silver(
+            spark, bronze, f"{scratch}/silver", staging_dir=f"{scratch}/staging", quarantine=f"{scratch}/rejected"
+        )
+        assert result.quarantined == 1
+        assert spark.read.parquet(f"{scratch}/rejected").count() == 1
+
+
+def test_year_zero_is_no_run_day(spark):
+    from swaplake.plans.ingest import run_day_column
+
+    days = spark.createDataFrame([("0000-01-01",), ("0001-01-01",)], "t string")
+    assert [r[0] for r in days.select(run_day_column(F.col("t"))).collect()] == [None, "0001-01-01"]
+    assert run_day("0000-01-01") is None

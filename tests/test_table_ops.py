@@ -159,3 +159,13 @@ def test_replace_partition_takes_a_typed_day(spark, scratch):
     create_if_missing(spark.createDataFrame([(1, "a", "2025-03-05"), (2, "b", "2025-03-06")], SCHEMA), target, "d")
     replace_partition(spark.createDataFrame([(9, "x", "2025-03-05")], SCHEMA), target, "d", dt.date(2025, 3, 5))
     assert rows(spark, target) == [(2, "b", "2025-03-06"), (9, "x", "2025-03-05")]
+
+
+def test_merge_keeps_moves_and_replaces_rows_of_the_null_partition(spark, table, scratch):
+    overwrite_partitions(frame(spark, [(4, "d", None), (5, "e", None), (6, "f", None)]), table, "d")
+    merge(frame(spark, [(4, "D", None), (5, "E", "d1"), (1, "A", None)]), table, ["k"], "d", f"{scratch}/staging")
+    got = {r.k: (r.v, r.d) for r in read_table(spark, table).selectExpr("k", "v", "CAST(d AS STRING) AS d").collect()}
+    assert got == {1: ("A", None), 2: ("b", "d2"), 3: ("c", "d2"), 4: ("D", None), 5: ("E", "d1"), 6: ("f", None)}
+    merge(frame(spark, [(k, "z", "d3") for k in (1, 4, 6)]), table, ["k"], "d", f"{scratch}/staging")
+    assert sorted(r.k for r in read_table(spark, table).where("d = 'd3'").collect()) == [1, 4, 6]
+    assert read_table(spark, table).count() == 6
