@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swaplake.session import ensure_checkpoint_dir
+from swaplake.sources.fs import has_marker, list_dirs, put_marker
 
 
 def cluster_by_range(df: DataFrame, column: str, files: int) -> DataFrame:
@@ -133,7 +134,11 @@ def compact_partitions(df: DataFrame, path: str, partition_column: str, rows_per
     ``maxRecordsPerFile`` cuts at group size, so the file count per partition
     is still the number of groups.  The rewrite is a dynamic partition
     overwrite: new files are staged and each partition is swapped at commit.
+    Partitions that had Spark's completion marker get it again at the end.
     """
+    spark = df.sparkSession
+    folders = [f"{path.rstrip('/')}/{name}" for name in list_dirs(spark, path)]
+    complete = [folder for folder in folders if has_marker(spark, folder)]
     groups = exact_file_groups(df, partition_column, rows_per_file)
     spread = groups.repartition(partition_column, "_group").sortWithinPartitions(partition_column, "_group")
     (
@@ -144,6 +149,8 @@ def compact_partitions(df: DataFrame, path: str, partition_column: str, rows_per
         .partitionBy(partition_column)
         .parquet(path)
     )
+    for folder in complete:
+        put_marker(spark, folder)
 
 
 def rewrite_table(spark: SparkSession, table: str, rows: DataFrame, new_location: str) -> None:

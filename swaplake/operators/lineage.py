@@ -56,13 +56,17 @@ def with_lineage(
 
 
 def with_explicit_lineage(
-    df: DataFrame, date_part: dt.date | str, path: str = "file_path", segment: int = 4
+    df: DataFrame,
+    date_part: dt.date | str,
+    path: str = "file_path",
+    segment: int = 4,
+    file_name: str | None = None,
 ) -> DataFrame:
-    """Caller-given lineage: a literal date and a file name from a fixed path segment."""
+    """Caller-given lineage: a literal date, and ``file_name`` or else a fixed segment of ``path``."""
     day = F.lit(date_part).cast("date") if isinstance(date_part, str) else F.lit(date_part)
     return df.select(
         "*",
-        explicit_file_name(path, segment).alias("input_file_name"),
+        (explicit_file_name(path, segment) if file_name is None else F.lit(file_name)).alias("input_file_name"),
         day.alias("date_part"),
     )
 

@@ -4,12 +4,18 @@ Plain Parquet has no transaction log, so these operations give the rows a
 table format would give, not its isolation: they assume a single writer, and
 a reader can observe a partition while it is being replaced.  Each operation
 validates its input before the first file is written.
+
+A replacement can be stopped while the old files are already gone and the new
+ones not yet all there.  So the new rows are staged first, and a note in the
+table's ``_swaps`` folder, which readers skip, says where they are until they
+are in place.  The next replacement or merge finishes what a note describes.
 """
 
 from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -17,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from swaplake.sources.scratch import stored
+from swaplake.sources.fs import delete_own, exists, has_marker, list_dirs, put_marker
+from swaplake.sources.scratch import scratch_folder
 from swaplake.sources.tables import is_path
 
-
 #: Folder name that Spark gives the partition of NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -52,8 +58,6 @@ def table_exists(spark: SparkSession, target: str) -> bool:
     """True when the named table, or a readable Parquet dataset at the path, exists."""
     if not is_path(target):
         return spark.catalog.tableExists(target)
-    from swaplake.sources.fs import exists
-
     return exists(spark, target)
 
 
@@ -99,8 +103,10 @@ def create_if_missing(df: DataFrame, target: str, partition_column: str) -> bool
     return True
 
 
-def partition_text(value) -> str:
-    """A partition value as it appears in the directory name: dates in ISO form."""
+def partition_text(value) -> str | None:
+    """A partition value as it appears in the directory name: dates in ISO form, NULL as None."""
+    if value is None:
+        return None
     if isinstance(value, (dt.date, dt.datetime)):
         return value.isoformat()
     return str(value)
@@ -141,35 +147,92 @@ def replace_partition(df: DataFrame, target: str, column: str, value, *, verify:
     costs) when the caller's read already fixes every row's partition value;
     the row count is then not known here and None is returned.
 
-    The new rows are computed and stored in the shared folder before the old
+    The new rows are computed and staged in the shared folder before the old
     partition is touched, so an input that fails to read leaves it as it was.
     """
     spark = df.sparkSession
     value = partition_text(value)
     rows = check_partition(df, column, value) if verify else None
-    if is_path(target):
-        order = (
-            [c for c in table_columns(spark, target) if c != column]
-            if table_exists(spark, target)
-            else [c for c in df.columns if c != column]
-        )
-        new = stored(df.select(*order), "partition")
-        new.write.mode("overwrite").parquet(partition_path(target, column, value))
-        return rows
-    if not table_exists(spark, target):
+    existed = table_exists(spark, target)
+    if existed:
+        finish_swaps(spark, target)
+    elif not is_path(target):
         create_if_missing(df, target, column)
         return rows
-    order = [c for c in spark.table(target).columns if c != column]
-    view = f"replace_src_{uuid.uuid4().hex}"
-    stored(df.select(*order), "partition").createOrReplaceTempView(view)
+    schema = read_partitioned(spark, target, column).schema if existed else df.schema
+    staged = scratch_folder(spark, "partition")
+    part = partition_path(staged, column, value)
+    df.select(*[c for c in schema.fieldNames() if c != column]).write.parquet(part)
+    with noted_swap(spark, staged, schema, target, column, [value]) if existed else contextlib.nullcontext():
+        write_partition(spark.read.parquet(part), target, column, value)
+    delete_own(spark, staged)
+    return rows
+
+
+def write_partition(rows: DataFrame, target: str, column: str, value) -> None:
+    """Overwrite one partition with ``rows``, which lack the partition column."""
+    if is_path(target):
+        rows.write.mode("overwrite").parquet(partition_path(target, column, value))
+        return
+    view = f"partition_rows_{uuid.uuid4().hex}"
+    rows.createOrReplaceTempView(view)
     try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {target} PARTITION ({column} = {_literal(value)}) "
-            f"SELECT * FROM {view}"
+        rows.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {target} PARTITION ({column} = {_literal(value)}) SELECT * FROM {view}"
         )
     finally:
-        spark.catalog.dropTempView(view)
-    return rows
+        rows.sparkSession.catalog.dropTempView(view)
+
+
+def _swaps_folder(spark: SparkSession, target: str) -> str:
+    if not is_path(target):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {target}")
+        target = details.where("col_name = 'Location'").first()["data_type"]
+    return f"{target.rstrip('/')}/_swaps"
+
+
+@contextlib.contextmanager
+def noted_swap(
+    spark: SparkSession, staged: str, schema: StructType, target: str, column: str, values: Sequence
+) -> Iterator[None]:
+    """Keep a note beside the table while partitions ``values`` are replaced by those of the dataset ``staged``.
+
+    The note stays when the block fails; then ``staged`` must stay too.
+    """
+    note = f"{_swaps_folder(spark, target)}/{uuid.uuid4().hex}"
+    row = (staged, column, [partition_text(v) for v in values], json.dumps(schema.jsonValue()))
+    spark.createDataFrame([row], "staged string, column string, values array<string>, schema string").coalesce(
+        1
+    ).write.parquet(note)
+    yield
+    delete_own(spark, note)
+
+
+def finish_swaps(spark: SparkSession, target: str) -> None:
+    """Complete replacements of partitions of ``target`` that were stopped midway.
+
+    A note without Spark's ``_SUCCESS`` was itself stopped, before any
+    partition was touched.  Finished notes are marked and left in place.
+    """
+    folder = _swaps_folder(spark, target)
+    for name in list_dirs(spark, folder):
+        note = f"{folder}/{name}"
+        if has_marker(spark, note) and not has_marker(spark, note, "_FINISHED"):
+            swap = spark.read.parquet(note).first()
+            rows = spark.read.schema(StructType.fromJson(json.loads(swap["schema"]))).parquet(swap["staged"])
+            swap_partitions(rows, target, swap["column"], swap["values"])
+            put_marker(spark, note, "_FINISHED")
+
+
+def swap_partitions(rows: DataFrame, target: str, column: str, values: Sequence) -> tuple:
+    """Make partitions ``values`` hold exactly ``rows``, in the table's column order; return those left empty."""
+    write_partitions(rows, target, column)
+    present = {partition_text(r[0]) for r in rows.select(column).distinct().collect()}
+    emptied = tuple(v for v in values if partition_text(v) not in present)
+    schema = rows.drop(column).schema
+    for value in emptied:
+        write_partition(rows.sparkSession.createDataFrame([], schema), target, column, value)
+    return emptied
 
 
 def overwrite_partitions(df: DataFrame, target: str, column: str) -> None:
@@ -183,8 +246,11 @@ def overwrite_partitions(df: DataFrame, target: str, column: str) -> None:
     spark = df.sparkSession
     if create_if_missing(df, target, column):
         return
-    order = table_columns(spark, target)
-    rows = df.select(*order)
+    write_partitions(df.select(*table_columns(spark, target)), target, column)
+
+
+def write_partitions(rows: DataFrame, target: str, column: str) -> None:
+    """Dynamic overwrite of the partitions present in ``rows``, whose columns are in the table's order."""
     if is_path(target):
         (
             rows.write.mode("overwrite")
@@ -193,7 +259,7 @@ def overwrite_partitions(df: DataFrame, target: str, column: str) -> None:
             .parquet(target)
         )
         return
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_conf(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         rows.write.insertInto(target, overwrite=True)
 
 
@@ -201,21 +267,6 @@ def empty_partitions(spark: SparkSession, target: str, column: str, values: Sequ
     """Leave the named partitions with no rows."""
     if not values:
         return
-    if is_path(target):
-        schema = spark.read.parquet(target).drop(column).schema
-        for v in values:
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-                partition_path(target, column, v)
-            )
-        return
-    others = [c for c in spark.table(target).columns if c != column]
-    empty = spark.createDataFrame([], spark.table(target).select(*others).schema)
-    view = f"empty_rows_{uuid.uuid4().hex}"
-    empty.createOrReplaceTempView(view)
-    try:
-        for v in values:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {target} PARTITION ({column} = {_literal(v)}) SELECT * FROM {view}"
-            )
-    finally:
-        spark.catalog.dropTempView(view)
+    schema = (spark.read.parquet(target) if is_path(target) else spark.table(target)).drop(column).schema
+    for value in values:
+        write_partition(spark.createDataFrame([], schema), target, column, value)

@@ -14,7 +14,8 @@ The merge runs as Spark jobs over the touched partitions only:
 4. write ``target rows of touched partitions without a source key`` union
    ``source rows`` to a staging folder;
 5. overwrite the touched partitions from staging, and empty any touched
-   partition that ended up with no rows.
+   partition that ended up with no rows; a note in the table lets the next
+   merge or replacement finish this step should it be stopped.
 
 Without a transaction log this is not isolated: it assumes one writer, and a
 reader may see a partition between steps 5's swaps.  Re-running a merge with
@@ -33,10 +34,11 @@ from pyspark.sql import functions as F
 from swaplake.operators.checks import KeyViolation
 from swaplake.operators.partitions import (
     create_if_missing,
-    empty_partitions,
-    overwrite_partitions,
+    finish_swaps,
+    noted_swap,
     partition_last,
     read_partitioned,
+    swap_partitions,
     table_columns,
     table_exists,
 )
@@ -77,16 +79,16 @@ def check_keys(source: DataFrame, keys: Sequence[str]) -> int:
     return int(stats["rows"])
 
 
-def has_keys(keys: Sequence[str]):
-    """True for rows whose every key column is non-NULL (only those can match)."""
-    cond = F.lit(True)
+def has_keys(keys: Sequence[str], scope: str | None = None):
+    """True for rows that can match: every key column is non-NULL, and ``scope``, an SQL condition, holds."""
+    cond = F.lit(True) if scope is None else F.coalesce(F.expr(scope), F.lit(False))
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return cond
 
 
 def touched_partitions(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], partition_column: str
+    target: DataFrame, source: DataFrame, keys: Sequence[str], partition_column: str, scope: str | None = None
 ) -> list:
     """Partition values the merge rewrites: the source's, plus those of matched target rows.
 
@@ -96,7 +98,7 @@ def touched_partitions(
     """
     values = source.select(partition_column)
     if partition_column not in keys:
-        matched = target.where(has_keys(keys)).select(*keys, partition_column).join(
+        matched = target.where(has_keys(keys, scope)).select(*keys, partition_column).join(
             source.select(*keys), list(keys), "left_semi"
         )
         values = values.unionByName(matched.select(partition_column))
@@ -104,7 +106,12 @@ def touched_partitions(
 
 
 def rows_after_merge(
-    current: DataFrame, source: DataFrame, keys: Sequence[str], partition_column: str, touched: Sequence
+    current: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    partition_column: str,
+    touched: Sequence,
+    scope: str | None = None,
 ) -> DataFrame:
     """New content of the touched partitions: target rows without a source key, plus the source.
 
@@ -119,9 +126,9 @@ def rows_after_merge(
         | (F.col(partition_column).isNull() if None in touched else F.lit(False))
     )
     kept = (
-        in_touched.where(has_keys(keys))
+        in_touched.where(has_keys(keys, scope))
         .join(source.select(*keys), keys, "left_anti")
-        .unionByName(in_touched.where(~has_keys(keys)))
+        .unionByName(in_touched.where(~has_keys(keys, scope)))
     )
     return kept.unionByName(source.select(*current.columns))
 
@@ -134,32 +141,43 @@ def merge(
     staging_dir: str,
     *,
     keys_checked: bool = False,
+    scope: str | None = None,
 ) -> MergeResult:
     """Upsert ``source`` into the partitioned table ``target`` (a name or a path).
 
     ``keys_checked=True`` skips the NULL and repeated key check (a shuffle of
     the source keys) for a source that is one row per non-NULL key by
     construction, such as the output of a latest-version reduction.
+    ``scope`` is an SQL condition on target rows: those outside it match no
+    source row and stay.  On the partition column it also prunes the search.
 
     ``staging_dir`` is a folder on shared storage; the merge makes a fresh
     sub-folder there and removes only that sub-folder once it succeeded.
-    A merge that was stopped before it began to replace partitions can simply
-    be run again.  Once it has begun, staging is the only full copy of the
-    partition being replaced; it is kept, and its ``merged`` folder holds
-    every touched partition as it should be.
+    A merge that was stopped can simply be run again.  Once it has begun to
+    replace partitions, staging is the only full copy of them; it is kept, and
+    the next merge or replacement first finishes the swap from there.
     """
     spark = source.sparkSession
     keys = list(keys)
     run_dir = f"{staging_dir.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    result = _merge_staged(spark, source, target, keys, partition_column, run_dir, keys_checked)
+    result = _merge_staged(spark, source, target, keys, partition_column, run_dir, keys_checked, scope)
     # Staging is kept if any step failed: it holds the rows being swapped in.
     delete_own(spark, run_dir)
     return result
 
 
 def _merge_staged(
-    spark, source: DataFrame, target: str, keys: list[str], partition_column: str, run_dir: str, keys_checked: bool
+    spark,
+    source: DataFrame,
+    target: str,
+    keys: list[str],
+    partition_column: str,
+    run_dir: str,
+    keys_checked: bool,
+    scope: str | None,
 ) -> MergeResult:
+    if table_exists(spark, target):
+        finish_swaps(spark, target)
     src_path = f"{run_dir}/source"
     partition_last(source, partition_column).write.parquet(src_path)
     staged = spark.read.parquet(src_path)
@@ -172,19 +190,18 @@ def _merge_staged(
         return MergeResult(False, (), (), 0)
     order = table_columns(spark, target)
     current = read_partitioned(spark, target, partition_column)
-    touched = touched_partitions(current, staged, keys, partition_column)
+    touched = touched_partitions(current, staged, keys, partition_column, scope)
     merged_path = f"{run_dir}/merged"
     (
-        rows_after_merge(current, staged, keys, partition_column, touched)
+        rows_after_merge(current, staged, keys, partition_column, touched, scope)
         .select(*order)
         .write.partitionBy(partition_column)
         .parquet(merged_path)
     )
-    merged = spark.read.schema(current.select(*order).schema).parquet(merged_path).select(*order)
-    overwrite_partitions(merged, target, partition_column)
-    present = {r[0] for r in merged.select(partition_column).distinct().collect()}
-    emptied = tuple(v for v in touched if v not in present)
-    empty_partitions(spark, target, partition_column, list(emptied))
+    schema = current.select(*order).schema
+    merged = spark.read.schema(schema).parquet(merged_path).select(*order)
+    with noted_swap(spark, merged_path, schema, target, partition_column, touched):
+        emptied = swap_partitions(merged, target, partition_column, touched)
     if not is_path(target):
         spark.catalog.refreshTable(target)
     return MergeResult(False, tuple(touched), emptied, rows)

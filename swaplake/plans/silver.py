@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swaplake.operators.checks import KeyViolation, discover_key
 from swaplake.operators.dedup import LATEST_ORDER, latest_per_key
 from swaplake.operators.flatten import to_silver
 from swaplake.operators.gold import daily_transaction_customer
@@ -32,6 +33,7 @@ from swaplake.sources.tables import read_table
 class RefreshResult:
     merge: MergeResult
     quarantined: int
+    keys: tuple[str, ...]
 
 
 def silver_source(bronze_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,9 +64,14 @@ def refresh_silver(
     staging_dir: str,
     quarantine: str,
     days: Iterable[str] | None = None,
+    discover_keys: bool = False,
 ) -> RefreshResult:
     """Upsert all of bronze (or only ``days``) into silver by (network, transaction_id).
 
+    With ``discover_keys`` the merge goes by the narrowest columns that identify
+    the incoming rows instead; `KeyViolation` is raised, and silver left as it
+    was, when there are none.  The result names the keys used.
+
     Only the chosen bronze partitions are read.  Rows with a NULL key go to
     ``quarantine``, where they replace those of earlier refreshes of the same
     days; the result counts this run's.  Silver is created on the first run.
@@ -73,8 +80,14 @@ def refresh_silver(
     rows = read_bronze(spark, bronze, days)
     latest, rejected = silver_source(rows)
     quarantined = _replace_quarantine(spark, stored(rejected, "rejected"), quarantine, days)
-    result = merge(latest, silver, list(SILVER_KEYS), "txn_date", staging_dir, keys_checked=True)
-    return RefreshResult(result, quarantined)
+    keys = list(SILVER_KEYS)
+    if discover_keys:
+        latest = stored(latest, "latest")
+        keys = discover_key(latest)
+        if keys is None:
+            raise KeyViolation("no set of up to three columns identifies the incoming rows; silver was not changed")
+    result = merge(latest, silver, keys, "txn_date", staging_dir, keys_checked=True)
+    return RefreshResult(result, quarantined, tuple(keys))
 
 
 def read_silver(spark: SparkSession, silver: str, days: Iterable[str] | None = None) -> DataFrame:

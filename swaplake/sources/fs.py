@@ -37,3 +37,9 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def has_marker(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> bool:
     """True when ``folder`` holds the commit marker Spark writes after a successful write job."""
     return exists(spark, f"{folder.rstrip('/')}/{marker}")
+
+
+def put_marker(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> None:
+    """Add an empty marker file to ``folder``."""
+    fs, p = _fs_path(spark, f"{folder.rstrip('/')}/{marker}")
+    fs.create(p).close()

@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from swaplake.operators import partitions
 from swaplake.operators.checks import KeyViolation
 from swaplake.operators.partitions import (
     PartitionMismatch,
@@ -169,3 +170,41 @@ def test_merge_keeps_moves_and_replaces_rows_of_the_null_partition(spark, table,
     merge(frame(spark, [(k, "z", "d3") for k in (1, 4, 6)]), table, ["k"], "d", f"{scratch}/staging")
     assert sorted(r.k for r in read_table(spark, table).where("d = 'd3'").collect()) == [1, 4, 6]
     assert read_table(spark, table).count() == 6
+
+
+def test_a_stopped_merge_is_finished_by_the_next_one(spark, table, scratch, monkeypatch):
+    write = partitions.write_partitions
+
+    def stop_midway(new, target, column):
+        write(new.where("k = 2"), target, column)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(partitions, "write_partitions", stop_midway)
+        with pytest.raises(RuntimeError):
+            merge(frame(spark, [(2, "new", "d2"), (1, "moved", "d3")]), table, ["k"], "d", f"{scratch}/staging")
+    merge(frame(spark, [(7, "z", "d4")]), table, ["k"], "d", f"{scratch}/staging")
+    assert rows(spark, table) == [(1, "moved", "d3"), (2, "new", "d2"), (3, "c", "d2"), (7, "z", "d4")]
+    replace_partition(frame(spark, [(8, "y", "d2")]), table, "d", "d2")
+    assert rows(spark, table) == [(1, "moved", "d3"), (7, "z", "d4"), (8, "y", "d2")]
+
+
+def test_a_stopped_replacement_is_finished_by_the_next_write(spark, table, monkeypatch):
+    write = partitions.write_partition
+
+    def stop_midway(new, target, column, value):
+        write(new.limit(0), target, column, value)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(partitions, "write_partition", stop_midway)
+        with pytest.raises(RuntimeError):
+            replace_partition(frame(spark, [(8, "y", "d2"), (9, "x", "d2")]), table, "d", "d2")
+    replace_partition(frame(spark, [(4, "e", "d1")]), table, "d", "d1")
+    assert rows(spark, table) == [(4, "e", "d1"), (8, "y", "d2"), (9, "x", "d2")]
+
+
+def test_target_rows_outside_the_scope_of_a_merge_stay(spark, table, scratch):
+    source = frame(spark, [(1, "new", "d1"), (2, "new", "d2")])
+    merge(source, table, ["k"], "d", f"{scratch}/staging", scope="d = 'd2'")
+    assert rows(spark, table) == [(1, "a", "d1"), (1, "new", "d1"), (2, "new", "d2"), (3, "c", "d2")]
