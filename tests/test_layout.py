@@ -1,5 +1,7 @@
 """Clustering, z-ordering and compaction keep rows and meet their layout laws."""
 
+import os
+
 import pyspark.sql.functions as F
 
 from swaplake.operators import layout
@@ -60,3 +62,13 @@ def test_zorder_on_a_string_and_a_number(spark, sf001, scratch):
     out = spark.read.parquet(f"{scratch}/zs")
     assert same_rows(events, out)
     assert layout.files_covering(out, "network", "arbor") < 8
+
+
+def test_compaction_keeps_completion_markers(spark, scratch):
+    path = f"{scratch}/marked"
+    for day in ("d1", "d2"):
+        spark.range(10).repartition(4).write.parquet(f"{path}/d={day}")
+    os.remove(f"{path}/d=d2/_SUCCESS")
+    layout.compact_partitions(spark.read.parquet(path), path, "d", 100)
+    assert os.path.exists(f"{path}/d=d1/_SUCCESS")
+    assert not os.path.exists(f"{path}/d=d2/_SUCCESS")
