@@ -18,11 +18,13 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's token ids and of the text decoded from them."""
     bpe = BpeColumns(spark)
     ids = read_dataset(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    # With an expression between the two functions, Spark encodes once; chained directly, decoding would encode again.
+    decoded = bpe.decode(F.coalesce("ids", F.expr("X''")))
     return ids.select(
         "doc_id",
         token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2(decoded, 256).alias("decoded_sha256"),
     )
 
 
