@@ -5,11 +5,11 @@ own.  Applying merges one by one costs time that grows with the square of a
 piece.  This encoder searches instead: an Aho-Corasick automaton (over the
 bytes read as Latin-1, the form it takes) finds the longest token that starts
 at a byte, and the search takes it or the longest shorter one that fits behind
-the token before it, stepping back when none does.  Two tokens *fit* when merging their joined
-bytes gives exactly these two tokens again.  A sequence in which all
-neighbours fit is the one that merging yields, and each prefix of a piece has
-only one such sequence, so no byte's candidates are ever tried twice and the
-time is linear.  Pairs recur, so the answers are remembered.
+the token before it, stepping back when none does.  Two tokens *fit* when
+merging their joined bytes gives exactly these two tokens again.  A sequence in
+which all neighbours fit is the one that merging yields, and each prefix of a
+piece has only one such sequence, so the search comes to each byte at most once
+and the time is linear.  Pairs and pieces recur, so the answers are remembered.
 
 NULL and empty texts have no tokens.
 """
@@ -18,10 +18,8 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import struct
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -34,15 +32,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Unicode white space, which is what ``\s`` means in PATTERN.
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-
-#: PATTERN never joins text across these chunks: a word with one space before it, or a run of white space.
-_CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-
-#: Texts are cut into chunks piecemeal beyond this length, so that their chunks need not all exist at once.
+#: Pieces of longer texts are taken one at a time, so that they need not all exist at once.
 _LONG_TEXT = 1_000_000
-_REMEMBERED = 250_000
+_REMEMBERED = 150_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -53,15 +45,23 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
 
 
 class _Remembered(dict):
-    """Values made by ``make`` on first use; starts afresh when full, so memory stays bounded."""
+    """Values made by ``make`` on first use.
+
+    When ``size`` values are held, they become the older ones, and what is not
+    used again before the next time is forgotten: memory stays bounded and
+    frequent keys stay known.
+    """
 
     def __init__(self, make, size: int = _REMEMBERED):
-        self.make, self.size = make, size
+        self.make, self.size, self.older = make, size, {}
 
     def __missing__(self, key):
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) <= _LONGEST_REMEMBERED:
             if len(self) >= self.size:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
@@ -73,6 +73,7 @@ class ByteBpe:
     def __init__(self, ranks: bytes, pattern: str = PATTERN):
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ids.items()}
+        self.lengths = {rank: len(token) for token, rank in self.ids.items()}
         #: The longest other token that each token begins with.
         self.shorter = {
             rank: next((self.ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), None)
@@ -80,7 +81,7 @@ class ByteBpe:
         }
         self.pattern = regex.compile(pattern)
         self.fits = _Remembered(self._fits)
-        self.chunk_ids = _Remembered(self._encode_chunk)
+        self.packed = _Remembered(self._pack)
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ids.items():
             self.automaton.add_word(token.decode("latin-1"), rank)
@@ -100,47 +101,44 @@ class ByteBpe:
                 ranks[at - 1] = self.ids.get(parts[at - 1] + parts[at], none)
         return [self.ids[part] for part in parts]
 
-    def _fits(self, neighbours: tuple[int, ...]) -> bool:
-        return self.merge(b"".join(map(self.tokens.__getitem__, neighbours))) == list(neighbours)
+    def _fits(self, neighbours: tuple[int | None, int]) -> bool:
+        before, token = neighbours
+        return before is None or self.merge(self.tokens[before] + self.tokens[token]) == [before, token]
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one match of the split pattern."""
         if piece in self.ids:
             return [self.ids[piece]]
         text = piece.decode("latin-1")
-        found = [token for _, token in self.automaton.iter_long(text)]
-        if all(map(self.fits.__getitem__, zip(found, found[1:]))):
-            return found
-        return self._search(text)
-
-    def _search(self, text: str) -> list[int]:
-        """The fitting sequence for a piece whose successive longest matches don't all fit."""
-        untried: dict[int, int | None] = {}  # by position, the next token to try there
         found: list[int] = []
-        at = 0
+        before, at = None, 0
+        matches = self.automaton.iter_long(text)
         while at < len(text):
-            token = untried[at] if at in untried else next(self.automaton.iter_long(text, at))[1]
-            while token is not None and not self.fits[(*found[-1:], token)]:
+            longest = token = next(matches)[1]
+            while not self.fits[before, token]:
                 token = self.shorter[token]
-            if token is None:
-                untried[at] = None
-                at -= len(self.tokens[found.pop()])
-            else:
-                untried[at] = self.shorter[token]
-                found.append(token)
-                at += len(self.tokens[token])
+                while token is None:  # nothing fits here: try less in place of the token before
+                    longest, back = None, found.pop()
+                    before = found[-1] if found else None
+                    at -= self.lengths[back]
+                    token = self.shorter[back]
+            found.append(token)
+            before = token
+            at += self.lengths[token]
+            if token != longest:
+                matches = self.automaton.iter_long(text, at)
         return found
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = list(chain.from_iterable(self.encode_piece(piece.encode()) for piece in self.pattern.findall(chunk)))
+    def _pack(self, piece: str) -> bytes:
+        ids = self.encode_piece(piece.encode())
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         if len(text) > _LONG_TEXT:
-            chunks = (m.group() for m in _CHUNK.finditer(text))
+            pieces = (m.group() for m in self.pattern.finditer(text))
         else:
-            chunks = _CHUNK.findall(text)
-        return b"".join(map(self.chunk_ids.__getitem__, chunks))
+            pieces = self.pattern.findall(text)
+        return b"".join(map(self.packed.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))

@@ -43,6 +43,14 @@ def test_long_pieces_equal_the_library(codec, library):
         assert ids(codec.encode(text)) == library.encode_ordinary(text)
 
 
+def test_forgotten_pieces_are_encoded_again(library):
+    codec = ByteBpe(read_ranks())
+    codec.packed.size = codec.fits.size = 3
+    text = "the hat, uneach andonated the threeran. reouener the hat hationon " * 3
+    assert ids(codec.encode(text)) == library.encode_ordinary(text)
+    assert len(codec.packed) <= 3 and len(codec.packed.older) <= 3
+
+
 def test_table_with_odd_texts(spark, library):
     texts = [None, "", " ", "one two", "one two", "<|endoftext|>", "word " * 300_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
