@@ -19,7 +19,8 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -36,6 +37,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _LONG_TEXT = 1_000_000
 _REMEMBERED = 150_000
 _LONGEST_REMEMBERED = 64
+_ROWS_AT_ONCE = 256
 
 
 def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
@@ -74,18 +76,26 @@ class ByteBpe:
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ids.items()}
         self.lengths = {rank: len(token) for token, rank in self.ids.items()}
-        #: The longest other token that each token begins with.
-        self.shorter = {
-            rank: next((self.ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), None)
-            for token, rank in self.ids.items()
-        }
         self.pattern = regex.compile(pattern)
         self.fits = _Remembered(self._fits)
         self.packed = _Remembered(self._pack)
-        self.automaton = ahocorasick.Automaton()
+
+    @cached_property
+    def shorter(self) -> dict[int, int | None]:
+        """The longest other token that each token begins with."""
+        return {
+            rank: next((self.ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), None)
+            for token, rank in self.ids.items()
+        }
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds the longest token at a byte; workers that only decode never build it."""
+        automaton = ahocorasick.Automaton()
         for token, rank in self.ids.items():
-            self.automaton.add_word(token.decode("latin-1"), rank)
-        self.automaton.make_automaton()
+            automaton.add_word(token.decode("latin-1"), rank)
+        automaton.make_automaton()
+        return automaton
 
     def merge(self, data: bytes) -> list[int]:
         """Ids of ``data`` by the definition: join the neighbours of lowest rank, leftmost first, until none is left."""
@@ -149,19 +159,28 @@ def _codec(ranks: bytes) -> ByteBpe:
     return ByteBpe(ranks)
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Few rows at a time: ids take up to four times the bytes of their text, which adds up over a whole batch."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield batch.slice(start, _ROWS_AT_ONCE)
+
+
 class BpeColumns:
     """Column functions for one vocabulary, which is read once and sent to each executor once."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None, name: str = RANKS_FILE):
         ranks = spark.sparkContext.broadcast(read_ranks(folder, name))
 
-        def encode(texts: pa.Array) -> pa.Array:
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(ranks.value)
-            return pa.array((codec.encode(t.as_py() or "") for t in texts), pa.binary())
+            for texts in _slices(batches):
+                yield pa.array((codec.encode(t.as_py() or "") for t in texts), pa.binary())
 
-        def decode(ids: pa.Array) -> pa.Array:
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(ranks.value)
-            return pa.array((codec.decode(i.as_py() or b"") for i in ids), pa.binary())
+            for ids in _slices(batches):
+                yield pa.array((codec.decode(i.as_py() or b"") for i in ids), pa.binary())
 
         self._encode = F.arrow_udf(encode, "binary")
         self._decode = F.arrow_udf(decode, "binary")

@@ -67,3 +67,11 @@ def test_table_with_odd_texts(spark, library):
         assert row.n == len(ids(bytes(row.ids)))
         assert bytes(row.back) == text.encode()
     assert docs.where("false").select(bpe.encode(F.col("text"))).count() == 0
+
+
+def test_every_row_keeps_its_ids_across_slices(spark, library):
+    docs = spark.range(0, 1500, 1, 2).select("id", F.concat(F.lit("row "), F.col("id").cast("string")).alias("text"))
+    bpe = BpeColumns(spark)
+    rows = docs.select("id", "text", bpe.encode(F.col("text")).alias("ids")).collect()
+    assert len(rows) == 1500
+    assert all(ids(bytes(r.ids)) == library.encode_ordinary(r.text) for r in rows)
