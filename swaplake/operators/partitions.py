@@ -8,7 +8,7 @@ validates its input before the first file is written.
 A replacement can be stopped while the old files are already gone and the new
 ones not yet all there.  So the new rows are staged first, and a note in the
 table's ``_swaps`` folder, which readers skip, says where they are until they
-are in place.  The next replacement or merge finishes what a note describes.
+are in place.  The next write to the table finishes what a note describes.
 """
 
 from __future__ import annotations
@@ -246,6 +246,7 @@ def overwrite_partitions(df: DataFrame, target: str, column: str) -> None:
     spark = df.sparkSession
     if create_if_missing(df, target, column):
         return
+    finish_swaps(spark, target)
     write_partitions(df.select(*table_columns(spark, target)), target, column)
 
 
@@ -267,6 +268,7 @@ def empty_partitions(spark: SparkSession, target: str, column: str, values: Sequ
     """Leave the named partitions with no rows."""
     if not values:
         return
+    finish_swaps(spark, target)
     schema = (spark.read.parquet(target) if is_path(target) else spark.table(target)).drop(column).schema
     for value in values:
         write_partition(spark.createDataFrame([], schema), target, column, value)

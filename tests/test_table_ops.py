@@ -9,6 +9,7 @@ from swaplake.operators.checks import KeyViolation
 from swaplake.operators.partitions import (
     PartitionMismatch,
     create_if_missing,
+    empty_partitions,
     overwrite_partitions,
     replace_partition,
 )
@@ -189,6 +190,23 @@ def test_a_stopped_merge_is_finished_by_the_next_one(spark, table, scratch, monk
     assert rows(spark, table) == [(1, "moved", "d3"), (7, "z", "d4"), (8, "y", "d2")]
 
 
+@pytest.mark.parametrize("later", [[(8, "y", "d2")], []])
+def test_a_stopped_merge_does_not_undo_a_later_write(spark, table, scratch, monkeypatch, later):
+    def stop(new, target, column):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(partitions, "write_partitions", stop)
+        with pytest.raises(RuntimeError):
+            merge(frame(spark, [(2, "new", "d2"), (1, "moved", "d3")]), table, ["k"], "d", f"{scratch}/staging")
+    if later:
+        overwrite_partitions(frame(spark, later), table, "d")
+    else:
+        empty_partitions(spark, table, "d", ["d2"])
+    merge(frame(spark, [(7, "z", "d4")]), table, ["k"], "d", f"{scratch}/staging")
+    assert rows(spark, table) == [(1, "moved", "d3"), (7, "z", "d4"), *later]
+
+
 def test_a_stopped_replacement_is_finished_by_the_next_write(spark, table, monkeypatch):
     write = partitions.write_partition
 
