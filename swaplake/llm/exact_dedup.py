@@ -11,8 +11,8 @@ A block travels to its name under a 128-bit address.  Should two different
 blocks ever share an address, naming starts again with other addresses.
 
 Texts are equal when they are the same after lower-casing A-Z only.  NULL
-counts as the empty text.  Rows that repeat both an id and a text count as one
-document.  Rows without an id have no result and are never dropped.
+counts as the empty text.  Every row is a document of its own, also when its id
+is NULL or occurs again: ids only choose which row of a group stays.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from swaplake.sources.scratch import stored
+from swaplake.sources.scratch import numbered, stored
 
 BLOCK_CHARS = 4096
 
@@ -42,7 +42,7 @@ def _named(values: DataFrame, columns: list[str], label: str) -> DataFrame:
 
 
 def _name_blocks(blocks: DataFrame) -> DataFrame:
-    """(doc_id, version, n, at, name) for (doc_id, version, n, at, block)."""
+    """(doc_id, n, at, name) for (doc_id, n, at, block)."""
     for seed in count():
         address = [F.xxhash64(F.lit(2 * seed + i), "block").alias(f"h{i}") for i in (0, 1)]
         distinct = blocks.select(*address, "block").distinct()
@@ -51,28 +51,27 @@ def _name_blocks(blocks: DataFrame) -> DataFrame:
             "blocks",
         )
         if names.groupBy("h0", "h1").count().where("count > 1").isEmpty():
-            placed = blocks.select("doc_id", "version", "n", "at", *address)
-            return placed.join(names, ["h0", "h1"]).select("doc_id", "version", "n", "at", "name")
+            placed = blocks.select("doc_id", "n", "at", *address)
+            return placed.join(names, ["h0", "h1"]).select("doc_id", "n", "at", "name")
 
 
 def _name_pairs(parts: DataFrame) -> DataFrame:
     """Half as many parts for each document, each with the name of a pair of neighbours."""
     side = F.col("at") % 2
-    pairs = parts.groupBy("doc_id", "version", "n", F.expr("at div 2").alias("at")).agg(
+    pairs = parts.groupBy("doc_id", "n", F.expr("at div 2").alias("at")).agg(
         F.max(F.when(side == 0, F.col("name"))).alias("left"),
         F.coalesce(F.max(F.when(side == 1, F.col("name"))), F.lit(-1)).alias("right"),
     )
     names = _named(pairs.select("left", "right").distinct(), ["left", "right"], "pairs")
-    return pairs.join(names, ["left", "right"]).select("doc_id", "version", "n", "at", "name")
+    return pairs.join(names, ["left", "right"]).select("doc_id", "n", "at", "name")
 
 
 def document_names(texts: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """(doc_id, n, name) for (doc_id, text): texts are equal when both block count ``n`` and ``name`` are."""
+    """(doc_id, n, name) for (doc_id, text) with distinct ids: texts are equal when both block count ``n`` and ``name`` are."""
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     blocks = (
-        texts.where("doc_id IS NOT NULL")
-        .select("doc_id", F.xxhash64("text").alias("version"), F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(cut).alias("blocks"))
-        .select("doc_id", "version", F.size("blocks").alias("n"), F.posexplode("blocks").alias("at", "block"))
+        texts.select("doc_id", F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(cut).alias("blocks"))
+        .select("doc_id", F.size("blocks").alias("n"), F.posexplode("blocks").alias("at", "block"))
     )
     parts = stored(_name_blocks(blocks), "parts")
     whole = parts.where("n = 1")
@@ -80,20 +79,31 @@ def document_names(texts: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFram
     parts = parts.where("n > 1")
     while most > 1:
         parts, most = stored(_name_pairs(parts), "parts"), (most + 1) // 2
-    return whole.unionByName(parts).select("doc_id", "n", "name").distinct()
+    return whole.unionByName(parts).select("doc_id", "n", "name")
 
 
-def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, keep_id, group_size, kept): the row with the largest id of each group of equal texts stays."""
-    texts = docs.select(F.col(id_column).alias("doc_id"), lower_ascii(text_column).alias("text"))
-    names = stored(document_names(texts), "names")
-    groups = names.groupBy("n", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+def row_groups(rows: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(row, doc_id, keep_id, group_size, kept) for numbered rows: one with the largest id of each group of equal texts stays."""
+    doc = F.col("doc")
+    key = F.struct(doc[id_column].alias("id"), "row")
+    names = stored(document_names(rows.select(key.alias("doc_id"), lower_ascii(doc[text_column]).alias("text"))), "names")
+    groups = names.groupBy("n", "name").agg(F.max("doc_id").alias("keep"), F.count("*").alias("group_size"))
     return names.join(groups, ["n", "name"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept")
+        "doc_id.row",
+        F.col("doc_id.id").alias("doc_id"),
+        F.col("keep.id").alias("keep_id"),
+        "group_size",
+        (F.col("doc_id.row") == F.col("keep.row")).alias("kept"),
     )
 
 
+def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(doc_id, keep_id, group_size, kept) for every row of ``docs``."""
+    return row_groups(numbered(docs.select(id_column, text_column)), id_column, text_column).drop("row")
+
+
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, columns unchanged."""
-    dropped = duplicate_groups(docs, id_column, text_column).where("NOT kept").select(F.col("doc_id").alias(id_column))
-    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    dropped = row_groups(rows, id_column, text_column).where("NOT kept").select("row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

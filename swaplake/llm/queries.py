@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from swaplake.llm import exact_dedup, language_id, line_dedup, quality, simhash_dedup, source_mix, toxicity
 from swaplake.llm.byte_bpe import BpeColumns, token_count
+from swaplake.sources.scratch import numbered
 from swaplake.sources.tables import read_dataset
 
 
@@ -45,9 +46,9 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text, and the digest of that text."""
-    docs = read_dataset(spark, tables_dir, "documents").select("doc_id", "text")
-    digest = docs.select("doc_id", F.sha2(exact_dedup.lower_ascii("text"), 256).alias("text_sha256"))
-    return exact_dedup.duplicate_groups(docs).join(digest, "doc_id")
+    rows = numbered(read_dataset(spark, tables_dir, "documents").select("doc_id", "text"))
+    digest = rows.select("row", F.sha2(exact_dedup.lower_ascii("doc.text"), 256).alias("text_sha256"))
+    return exact_dedup.row_groups(rows).join(digest, "row").drop("row")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ the join.
 
 Copies share a fingerprint and are one point of the search.  A text without
 words has fingerprint zero and is linked like any other.  NULL counts as empty.
-Rows that repeat an id count as copies.  Rows without an id have no result and
-are never dropped.
+Every row is a document of its own, also when its id is NULL or occurs again:
+ids only choose which row of a group stays.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from swaplake.llm.words import segments
 from swaplake.operators.graph import component_links
-from swaplake.sources.scratch import stored
+from swaplake.sources.scratch import numbered, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -110,29 +110,39 @@ def links(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return found.select(F.col("node").alias("src"), F.col("other_node").alias("dst"))
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
+def row_groups(
+    rows: DataFrame,
     *,
     shingle_words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """(doc_id, fingerprint, component_id): the component's id is its smallest document id."""
+    """(key, fingerprint, first) for numbered rows: ``first`` is the least key of the group, that of its smallest id.
+
+    A key is (no_id, id, row), so a row without an id comes first only where no row has one.
+    """
+    doc = F.col("doc")
+    key = F.struct(doc[id_column].isNull().alias("no_id"), doc[id_column].alias("id"), "row")
     marked = stored(
-        docs.where(F.col(id_column).isNotNull()).select(
-            F.col(id_column).alias("doc_id"), simhash_column(text_column, shingle_words).alias("fingerprint")
-        ),
-        "fingerprints",
+        rows.select(key.alias("key"), simhash_column(doc[text_column], shingle_words).alias("fingerprint")), "fingerprints"
     )
-    points = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "points")
+    points = stored(marked.groupBy("fingerprint").agg(F.min("key").alias("node")), "points")
     labels = component_links(links(points, max_bits)).select(F.col("a").alias("node"), F.col("b").alias("least"))
-    groups = points.join(labels, "node", "left").select("fingerprint", F.coalesce("least", "node").alias("component_id"))
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = points.join(labels, "node", "left").select("fingerprint", F.coalesce("least", "node").alias("first"))
+    return marked.join(groups, "fingerprint").select("key", "fingerprint", "first")
+
+
+def near_duplicate_groups(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **search) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for every row of ``docs``: the component's id is its smallest document id."""
+    rows = numbered(docs.select(id_column, text_column))
+    groups = row_groups(rows, id_column=id_column, text_column=text_column, **search)
+    return groups.select(F.col("key.id").alias("doc_id"), "fingerprint", F.col("first.id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **search) -> DataFrame:
-    """``docs`` with the smallest id of each group of near duplicates, columns unchanged."""
-    groups = near_duplicate_groups(docs, id_column=id_column, text_column=text_column, **search)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_column))
-    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
+    """``docs`` with one row of the smallest id of each group of near duplicates, columns unchanged."""
+    rows = numbered(docs)
+    groups = row_groups(rows, id_column=id_column, text_column=text_column, **search)
+    dropped = groups.where("key.row != first.row").select("key.row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

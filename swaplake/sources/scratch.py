@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swaplake.session import checkpoint_dir
 
@@ -36,3 +37,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """(row, doc): each row of ``df`` as a struct with a number of its own; stored, since numbers depend on the run."""
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")

@@ -37,10 +37,22 @@ def test_every_block_size_gives_the_same_groups(spark):
         assert {(a, b) for a in names for b in names if names[a] == names[b]} == same_text
 
 
-def test_drop_keeps_columns_and_rows_without_id(spark):
+def test_drop_keeps_columns_and_one_row_of_each_text(spark):
     rows = [(1, "a", 7), (2, "A", 8), (3, "b", 9), (None, "a", 1), (None, None, 2), (3, "b", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, keep_id int")
     kept = drop_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(kept.select(F.coalesce("keep_id", F.lit(0))).toPandas().iloc[:, 0]) == [1, 2, 8, 9, 9]
+    assert sorted(kept.select(F.coalesce("keep_id", F.lit(0))).toPandas().iloc[:, 0]) == [2, 8, 9]
     assert drop_duplicates(docs.where("false")).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rows = [(5, "x"), (5, "y"), (9, "x"), (9, "x"), (None, "y"), (None, "z"), (None, "Z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text.lower()) for r in drop_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == [(5, "y"), (9, "x"), (None, "z")]
+    groups = [tuple(r) for r in duplicate_groups(docs).collect()]
+    assert sorted(groups, key=str) == sorted(
+        [(5, 9, 3, False), (9, 9, 3, False), (9, 9, 3, True), (5, 5, 2, True), (None, 5, 2, False), (None, None, 2, False), (None, None, 2, True)],
+        key=str,
+    )

@@ -55,8 +55,16 @@ def test_groups_and_dropping(spark):
     rows = [(5, base, 0), (3, base.upper(), 1), (9, base + " end", 2), (1, "something else here now", 3), (8, None, 4), (6, "", 5), (None, base, 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
     groups = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
-    assert groups == {5: 3, 3: 3, 9: 3, 1: 1, 8: 6, 6: 6}
+    assert groups == {5: 3, 3: 3, 9: 3, 1: 1, 8: 6, 6: 6, None: 3}
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.component_id for r in kept.collect()) == [1, 3, 5, 6]
+    assert sorted(r.component_id for r in kept.collect()) == [1, 3, 5]
     assert near_duplicate_groups(docs.where("false")).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(400)) for name in ("one", "two", "three"))
+    rows = [(5, one), (5, two), (3, one), (3, one), (None, two), (None, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, one), (5, two), (None, three)], key=str)
