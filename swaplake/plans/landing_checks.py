@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from swaplake.functions import execution as X
 from swaplake.functions.time import day_text_to_date, utc_day_of_epoch
+from swaplake.operators.upsert import merge
 from swaplake.plans import inputs
-from swaplake.schemas import SILVER_COLUMNS
+from swaplake.plans.silver import silver_source
+from swaplake.schemas import SILVER_COLUMNS, SILVER_KEYS
+from swaplake.sources.scratch import scratch_folder
 
 
 def _m():
@@ -89,11 +92,18 @@ def quarantined_records(records: DataFrame) -> DataFrame:
     return tagged.where(F.array_size("reasons") > 0)
 
 
+def load_clean_records(records: DataFrame, silver: str, quarantine: str, staging_dir: str) -> None:
+    """Write bad landing rows with their reasons to the new table ``quarantine`` and upsert the others into ``silver``."""
+    quarantined_records(records).write.parquet(quarantine)
+    latest, _ = silver_source(records.where(F.array_size(bad_record_reasons()) == 0))
+    merge(latest, silver, list(SILVER_KEYS), "txn_date", staging_dir, keys_checked=True)
+
+
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records set aside from the silver step, with their reasons."""
-    return quarantined_records(inputs.landing(spark, tables_dir)).select(
-        "file_path", "id", "customer_id", "date", "reasons"
-    )
+    silver, quarantine, staging = (scratch_folder(spark, name) for name in ("silver", "quarantine", "staging"))
+    load_clean_records(inputs.landing(spark, tables_dir), silver, quarantine, staging)
+    return spark.read.parquet(quarantine).select("file_path", "id", "customer_id", "date", "reasons")
 
 
 def silver_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:

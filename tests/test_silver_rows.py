@@ -78,3 +78,17 @@ def test_silver_plan_has_no_shuffle_and_no_python(golden_bronze):
 def test_whole_amount(spark, text, value):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(whole_amount(F.col("t")).alias("v")).first().v == value
+
+
+def test_bad_records_are_set_aside_and_the_others_reach_silver(spark, odd_tables, scratch):
+    from swaplake.plans import inputs
+    from swaplake.plans.landing_checks import bad_record_reasons, load_clean_records
+    from swaplake.plans.silver import read_silver
+
+    records = inputs.landing(spark, odd_tables)
+    load_clean_records(records, f"{scratch}/silver", f"{scratch}/quarantine", f"{scratch}/staging")
+    tagged = records.select("network", "id", bad_record_reasons().alias("reasons")).toPandas()
+    bad = tagged["reasons"].map(len) > 0
+    assert 0 < bad.sum() == spark.read.parquet(f"{scratch}/quarantine").count()
+    silver = [(r.network, r.transaction_id) for r in read_silver(spark, f"{scratch}/silver").collect()]
+    assert sorted(silver) == sorted(set(zip(tagged["network"][~bad], tagged["id"][~bad].astype(int))))
