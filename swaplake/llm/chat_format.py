@@ -101,7 +101,7 @@ _SPANS = "array<struct<start: int, end: int, role: string>>"
 
 
 def format_conversations(turns: DataFrame, template: Template = marked_turns) -> DataFrame:
-    """One row per conversation of (conv_id, turn, role, text).
+    """One row per conversation of (conv_id, turn, role, text); a turn without a conv_id is a conversation of its own.
 
     Columns: conv_id, formatted (the rendered text), turns and loss (arrays of
     start, end and role, in characters of ``formatted``; ``loss`` holds the texts of
@@ -125,9 +125,11 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns) ->
         return pa.array(out, pa.struct([("formatted", pa.string()), ("turns", span), ("loss", span), ("rewrites_history", pa.bool_())]))
 
     rendered = F.arrow_udf(render, f"formatted string, turns {_SPANS}, loss {_SPANS}, rewrites_history boolean")
+    turn = F.struct("turn", "role", "text")
+    joined = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("said"))
+    single = turns.where("conv_id IS NULL").select("conv_id", F.array(turn).alias("said"))
     return (
-        turns.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
+        joined.unionByName(single)
         .select("conv_id", rendered("said").alias("done"))
         .select("conv_id", "done.*")
     )

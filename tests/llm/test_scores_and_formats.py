@@ -36,6 +36,12 @@ def test_conversations_with_nulls(spark):
     assert format_conversations(table.where("false")).count() == 0
 
 
+def test_turns_without_a_conversation_are_formatted_apart(spark):
+    # Made-up turns.
+    table = spark.createDataFrame([(None, 0, "user", "a"), (None, 1, "user", "b"), (1, 0, "user", "c")], "conv_id long, turn int, role string, text string")
+    assert sorted((r.conv_id or 0, len(r.turns)) for r in format_conversations(table).collect()) == [(0, 1), (0, 1), (1, 1)]
+
+
 def test_phrases_match_definition():
     for text in ("", "a", "aaaaaa", "abababab" * 9, "é" * 20):
         seen, start, data = set(), 0, text.encode()
