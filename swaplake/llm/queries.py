@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swaplake.llm import exact_dedup, language_id, line_dedup, quality, simhash_dedup, source_mix, toxicity
+from swaplake.llm import exact_dedup, language_id, line_dedup, quality, shingle_join, simhash_dedup, source_mix, toxicity
 from swaplake.llm.byte_bpe import BpeColumns, token_count
 from swaplake.sources.scratch import numbered
 from swaplake.sources.tables import read_dataset
@@ -81,3 +81,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", columns.judge("text").alias("found")).select(
         "doc_id", "found.score", "found.votes", (F.col("found.score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct word 5-grams of every document and the smallest id in its group of overlapping documents."""
+    return shingle_join.overlap_groups(read_dataset(spark, tables_dir, "documents"))
