@@ -5,7 +5,7 @@ documents link when the Jaccard similarity of their sets reaches ``percent``
 hundredths, and groups are the connected components of these links.
 
 Candidates.  All sets are put in one global order, common shingles last.  Sets
-that link share a shingle among the first few of each, so sets without such a
+that link share shingles among the first few of each, so sets without such a
 partner are done.  The others fall into candidate components, most of them
 small, and each is joined on its own.
 
@@ -48,6 +48,9 @@ PERCENT = 80
 TASK_SHINGLES = 4_000_000
 #: Entries of the list of common shingles, which every executor holds.
 MAX_COMMON = 1_000_000
+#: Up to this many sets that share a first shingle are looked at in pairs.
+PAIRED_SETS = 16
+#: Bits that the magnitude of a shingle's count takes; it stays below half their range, so numbers are positive.
 _CLASS_BITS = 6
 
 
@@ -102,7 +105,7 @@ def common_shingles(texts: DataFrame, width: int = WIDTH) -> tuple[np.ndarray, n
     """The most common shingles, at most MAX_COMMON and sorted, and the binary order of magnitude of their counts."""
     found = texts.mapInArrow(lambda batches: repeated(batches, width), "shingle long, n long")
     counts = stored(found.groupBy("shingle").agg(F.sum("n").alias("n")), "common-shingles")
-    magnitude = F.least(F.floor(F.log2("n")), F.lit((1 << _CLASS_BITS) - 1)).cast("int")
+    magnitude = F.least(F.floor(F.log2("n")), F.lit((1 << _CLASS_BITS - 1) - 1)).cast("int")
     sizes = sorted(counts.groupBy(magnitude.alias("m")).count().collect(), reverse=True)
     least, total = 64, 0
     for m, n in sizes:
@@ -327,6 +330,32 @@ def _similar_nodes(percent: int):
     return of
 
 
+def candidate_links(points: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) that connect all similar sets of (node, n, prefix), and few others.
+
+    Sets that share a first shingle with few others are paired, and a pair goes
+    on only if the number of first shingles in common leaves room for the
+    overlap needed: beyond the first shingles of one set, at most the rest of it
+    can be shared.  Those of a shingle that more sets share are linked to one of
+    them unseen, so large groups cost no pairs.
+    """
+    postings = points.select("node", F.explode("prefix").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.min("node").alias("first"), F.count("*").alias("sets")).where("sets > 1")
+    met = stored(postings.join(shared.hint("merge"), "shingle"), "shared-shingles")
+    many = met.where(F.col("sets") > PAIRED_SETS).select(F.col("node").alias("src"), F.col("first").alias("dst")).where("src != dst")
+    few = met.where(F.col("sets") <= PAIRED_SETS).groupBy("shingle").agg(F.sort_array(F.collect_list("node")).alias("sets"))
+    later = lambda a, i: F.transform(F.slice("sets", i + 2, PAIRED_SETS), lambda b: F.struct(a.alias("src"), b.alias("dst")))
+    pairs = few.select(F.explode(F.flatten(F.transform("sets", later))).alias("pair")).groupBy("pair.src", "pair.dst").agg(F.count("*").alias("common"))
+    ends = points.select("node", "n", F.element_at("prefix", -1).alias("last"), F.size("prefix").alias("seen"))
+    for side in ("src", "dst"):
+        pairs = pairs.join(ends.select(F.col("node").alias(side), F.struct("n", "last", "seen").alias(f"{side}_set")), side)
+    a, b = F.col("src_set"), F.col("dst_set")
+    rest = F.when(a["last"] <= b["last"], a["n"] - a["seen"]).otherwise(b["n"] - b["seen"])
+    possible = (100 + percent) * (F.col("common") + rest) >= percent * (a["n"] + b["n"])
+    alike = 100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])
+    return pairs.where(possible & alike).select("src", "dst").unionByName(many.distinct())
+
+
 def _blocks(members: DataFrame, task_shingles: int) -> DataFrame:
     """``members`` with the ``block`` in which they are joined; those of a large component get one for every two parts."""
     sizes = members.groupBy("component").agg(F.sum("n").alias("shingles"))
@@ -367,10 +396,7 @@ def overlap_groups(
         marked.where("n > 0").groupBy("digest").agg(F.min(key).alias("least"), F.min("row").alias("node")), "distinct-sets"
     )
     points = marked.join(distinct.select(F.col("node").alias("row")), "row", "left_semi")
-    postings = points.select(F.col("row").alias("node"), F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    met = postings.join(shared, "shingle").select(F.col("node").alias("src"), F.col("first").alias("dst"))
-    met = component_links(met.distinct())
+    met = component_links(candidate_links(points.select(F.col("row").alias("node"), "n", "prefix"), percent))
     labels = met.select(F.col("a").alias("row"), F.col("b").alias("component"))
     labels = labels.unionByName(met.select(F.col("b").alias("row"), F.col("b").alias("component")).distinct())
     members = stored(points.join(labels, "row").select(F.col("row").alias("node"), "id", "h0", "h1", "n", "component"), "candidates")
