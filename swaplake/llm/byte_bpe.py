@@ -17,14 +17,17 @@ NULL and empty texts have no tokens.
 from __future__ import annotations
 
 import base64
+import io
 import os
+import re
 import struct
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 
 import ahocorasick
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +38,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Pieces of longer texts are taken one at a time, so that they need not all exist at once.
 _LONG_TEXT = 1_000_000
-_REMEMBERED = 150_000
+_REMEMBERED = 40_000
 _LONGEST_REMEMBERED = 64
 _ROWS_AT_ONCE = 256
 
@@ -46,6 +49,27 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
         return f.read()
 
 
+def _ranges(characters: str) -> str:
+    """``characters``, in code-point order, as the inside of a character class."""
+    cuts = [0, *(i for i in range(1, len(characters)) if ord(characters[i]) != ord(characters[i - 1]) + 1), len(characters)]
+    return "".join(f"\\U{ord(characters[a]):08x}-\\U{ord(characters[b - 1]):08x}" for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
+@cache
+def newer_characters() -> tuple[str, str]:
+    """Character classes of the letters and the numbers that the tiktoken library does not count as such.
+
+    They are those of later Unicode versions than its own; the library is asked about every character.
+    """
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    classes = []
+    for kind in (r"\p{L}", r"\p{N}"):
+        known = tiktoken.Encoding("bytes", pat_str=f"{kind}+", mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+        counted = set(known.decode_bytes(known.encode_ordinary(everything)).decode())
+        classes.append(_ranges("".join(c for c in regex.findall(kind, everything) if c not in counted)))
+    return classes[0], classes[1]
+
+
 class _Remembered(dict):
     """Values made by ``make`` on first use.
 
@@ -72,11 +96,18 @@ class _Remembered(dict):
 class ByteBpe:
     """Encoder and decoder for one vocabulary.  Ids travel as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, ranks: bytes, pattern: str = PATTERN):
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    def __init__(self, ranks: bytes, pattern: str = PATTERN, newer: tuple[str, str] | None = None):
+        """``newer`` are the letters and numbers of `newer_characters`, which is asked if they are not given."""
+        self.ids = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in io.BytesIO(ranks))}
         self.tokens = {rank: token for token, rank in self.ids.items()}
-        self.lengths = {rank: len(token) for token, rank in self.ids.items()}
+        letters, numbers = newer or newer_characters()
         self.pattern = regex.compile(pattern)
+        self.newer = re.compile(f"[{letters}{numbers}]") if letters or numbers else None
+        # Only texts with such characters take the slower pattern.  It counts them as neither letters nor numbers.
+        signs = r"[^\s\p{L}\p{N}]"
+        kinds = {signs: f"[{signs}||[{letters}{numbers}]]", r"\p{L}": rf"[\p{{L}}--[{letters}]]", r"\p{N}": rf"[\p{{N}}--[{numbers}]]"}
+        strict = regex.sub("|".join(map(regex.escape, kinds)), lambda m: kinds[m.group()], pattern)
+        self.strict = regex.compile(strict, regex.V1) if self.newer else self.pattern
         self.fits = _Remembered(self._fits)
         self.packed = _Remembered(self._pack)
 
@@ -130,11 +161,11 @@ class ByteBpe:
                 while token is None:  # nothing fits here: try less in place of the token before
                     longest, back = None, found.pop()
                     before = found[-1] if found else None
-                    at -= self.lengths[back]
+                    at -= len(self.tokens[back])
                     token = self.shorter[back]
             found.append(token)
             before = token
-            at += self.lengths[token]
+            at += len(self.tokens[token])
             if token != longest:
                 matches = self.automaton.iter_long(text, at)
         return found
@@ -144,10 +175,11 @@ class ByteBpe:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
+        pattern = self.strict if self.newer and not text.isascii() and self.newer.search(text) else self.pattern
         if len(text) > _LONG_TEXT:
-            pieces = (m.group() for m in self.pattern.finditer(text))
+            pieces = (m.group() for m in pattern.finditer(text))
         else:
-            pieces = self.pattern.findall(text)
+            pieces = pattern.findall(text)
         return b"".join(map(self.packed.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
@@ -155,8 +187,8 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def _codec(ranks: bytes) -> ByteBpe:
-    return ByteBpe(ranks)
+def _codec(ranks: bytes, newer: tuple[str, str]) -> ByteBpe:
+    return ByteBpe(ranks, newer=newer)
 
 
 def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -171,14 +203,15 @@ class BpeColumns:
 
     def __init__(self, spark: SparkSession, folder: str | None = None, name: str = RANKS_FILE):
         ranks = spark.sparkContext.broadcast(read_ranks(folder, name))
+        newer = newer_characters()
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _codec(ranks.value)
+            codec = _codec(ranks.value, newer)
             for texts in _slices(batches):
                 yield pa.array((codec.encode(t.as_py() or "") for t in texts), pa.binary())
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _codec(ranks.value)
+            codec = _codec(ranks.value, newer)
             for ids in _slices(batches):
                 yield pa.array((codec.decode(i.as_py() or b"") for i in ids), pa.binary())
 

@@ -400,7 +400,8 @@ def overlap_groups(
     labels = met.select(F.col("a").alias("row"), F.col("b").alias("component"))
     labels = labels.unionByName(met.select(F.col("b").alias("row"), F.col("b").alias("component")).distinct())
     members = stored(points.join(labels, "row").select(F.col("row").alias("node"), "id", "h0", "h1", "n", "component"), "candidates")
-    blocks = _blocks(members, task_shingles)
+    # Stored, so that Spark knows how few they are before it decides how to bring them to their texts.
+    blocks = stored(_blocks(members, task_shingles), "blocks")
     texts = docs.select("id", "text", *print_of).join(
         blocks.withColumnRenamed("id", "own_id"), ["h0", "h1"]
     ).where(F.col("id").eqNullSafe(F.col("own_id")))

@@ -75,3 +75,19 @@ def test_every_row_keeps_its_ids_across_slices(spark, library):
     rows = docs.select("id", "text", bpe.encode(F.col("text")).alias("ids")).collect()
     assert len(rows) == 1500
     assert all(ids(bytes(r.ids)) == library.encode_ordinary(r.text) for r in rows)
+
+
+def test_letters_and_numbers_are_those_of_the_library(codec, library):
+    everything = [chr(i) for i in [*range(0xD800), *range(0xE000, 0x110000)]]
+    # After a letter, a digit or a sign, a piece goes on only with another of its kind.
+    for before in "a1!":
+        for start in range(0, len(everything), 4096):
+            text = " ".join(before + c for c in everything[start : start + 4096])
+            assert ids(codec.encode(text)) == library.encode_ordinary(text)
+
+
+def test_texts_with_newer_letters_equal_the_library(codec, library):
+    rnd = random.Random(7)
+    for _ in range(300):
+        text = "".join(rnd.choice("a1! 's\n\u088f\u0c5c\U00011de0\U0003fc3f") for _ in range(40))
+        assert ids(codec.encode(text)) == library.encode_ordinary(text)
