@@ -9,6 +9,7 @@ A replacement can be stopped while the old files are already gone and the new
 ones not yet all there.  So the new rows are staged first, and a note in the
 table's ``_swaps`` folder, which readers skip, says where they are until they
 are in place.  The next write to the table finishes what a note describes.
+The first write of a table goes the same way.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from swaplake.sources.fs import delete_own, exists, has_marker, list_dirs, put_marker
+from swaplake.sources.fs import delete_own, has_data_files, has_marker, list_dirs, put_marker
 from swaplake.sources.scratch import scratch_folder
 from swaplake.sources.tables import is_path
 
@@ -55,10 +56,10 @@ def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 
 def table_exists(spark: SparkSession, target: str) -> bool:
-    """True when the named table, or a readable Parquet dataset at the path, exists."""
+    """True when the named table exists, or the path holds data files: what a stopped write leaves is no table."""
     if not is_path(target):
         return spark.catalog.tableExists(target)
-    return exists(spark, target)
+    return has_data_files(spark, target)
 
 
 def table_columns(spark: SparkSession, target: str) -> list[str]:
@@ -89,17 +90,23 @@ def create_if_missing(df: DataFrame, target: str, partition_column: str) -> bool
     """Create a partitioned table from ``df`` when none exists.  Returns True if created.
 
     A Parquet table stores its partition column last; the input is written
-    in that order.
+    in that order.  The rows are staged first, so a stopped creation is finished
+    by the next write to the table.
     """
     spark = df.sparkSession
+    finish_swaps(spark, target)
     if table_exists(spark, target):
         return False
     rows = partition_last(df, partition_column)
-    writer = rows.write.partitionBy(partition_column).format("parquet")
-    if is_path(target):
-        writer.mode("errorifexists").save(target)
-    else:
-        writer.saveAsTable(target)
+    staged = scratch_folder(spark, "table")
+    rows.write.partitionBy(partition_column).parquet(staged)
+    if not is_path(target):
+        columns = rows._jdf.schema().toDDL()
+        spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet PARTITIONED BY (`{partition_column}`)")
+    kept = spark.read.schema(rows.schema).parquet(staged)
+    with noted_swap(spark, staged, rows.schema, target, partition_column, []):
+        write_partitions(kept, target, partition_column)
+    delete_own(spark, staged)
     return True
 
 
@@ -153,17 +160,16 @@ def replace_partition(df: DataFrame, target: str, column: str, value, *, verify:
     spark = df.sparkSession
     value = partition_text(value)
     rows = check_partition(df, column, value) if verify else None
+    finish_swaps(spark, target)
     existed = table_exists(spark, target)
-    if existed:
-        finish_swaps(spark, target)
-    elif not is_path(target):
+    if not existed and not is_path(target):
         create_if_missing(df, target, column)
         return rows
     schema = read_partitioned(spark, target, column).schema if existed else df.schema
     staged = scratch_folder(spark, "partition")
     part = partition_path(staged, column, value)
     df.select(*[c for c in schema.fieldNames() if c != column]).write.parquet(part)
-    with noted_swap(spark, staged, schema, target, column, [value]) if existed else contextlib.nullcontext():
+    with noted_swap(spark, staged, schema, target, column, [value]):
         write_partition(spark.read.parquet(part), target, column, value)
     delete_own(spark, staged)
     return rows
@@ -214,6 +220,8 @@ def finish_swaps(spark: SparkSession, target: str) -> None:
     A note without Spark's ``_SUCCESS`` was itself stopped, before any
     partition was touched.  Finished notes are marked and left in place.
     """
+    if not is_path(target) and not spark.catalog.tableExists(target):
+        return
     folder = _swaps_folder(spark, target)
     for name in list_dirs(spark, folder):
         note = f"{folder}/{name}"
@@ -246,7 +254,6 @@ def overwrite_partitions(df: DataFrame, target: str, column: str) -> None:
     spark = df.sparkSession
     if create_if_missing(df, target, column):
         return
-    finish_swaps(spark, target)
     write_partitions(df.select(*table_columns(spark, target)), target, column)
 
 

@@ -25,7 +25,7 @@ the same source gives the same table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -142,6 +142,7 @@ def merge(
     *,
     keys_checked: bool = False,
     scope: str | None = None,
+    before: Callable[[DataFrame | None, DataFrame], None] | None = None,
 ) -> MergeResult:
     """Upsert ``source`` into the partitioned table ``target`` (a name or a path).
 
@@ -151,6 +152,9 @@ def merge(
     ``scope`` is an SQL condition on target rows: those outside it match no
     source row and stay.  On the partition column it also prunes the search.
 
+    ``before`` is called with the target (None if there is none yet) and the
+    staged source right before the first partition changes.
+
     ``staging_dir`` is a folder on shared storage; the merge makes a fresh
     sub-folder there and removes only that sub-folder once it succeeded.
     A merge that was stopped can simply be run again.  Once it has begun to
@@ -160,7 +164,7 @@ def merge(
     spark = source.sparkSession
     keys = list(keys)
     run_dir = f"{staging_dir.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    result = _merge_staged(spark, source, target, keys, partition_column, run_dir, keys_checked, scope)
+    result = _merge_staged(spark, source, target, keys, partition_column, run_dir, keys_checked, scope, before)
     # Staging is kept if any step failed: it holds the rows being swapped in.
     delete_own(spark, run_dir)
     return result
@@ -175,14 +179,16 @@ def _merge_staged(
     run_dir: str,
     keys_checked: bool,
     scope: str | None,
+    before: Callable[[DataFrame | None, DataFrame], None] | None,
 ) -> MergeResult:
-    if table_exists(spark, target):
-        finish_swaps(spark, target)
+    finish_swaps(spark, target)
     src_path = f"{run_dir}/source"
     partition_last(source, partition_column).write.parquet(src_path)
     staged = spark.read.parquet(src_path)
     rows = staged.count() if keys_checked else check_keys(staged, keys)
     if not table_exists(spark, target):
+        if before:
+            before(None, staged)
         create_if_missing(staged, target, partition_column)
         parts = tuple(r[0] for r in staged.select(partition_column).distinct().collect())
         return MergeResult(True, parts, (), rows)
@@ -198,6 +204,8 @@ def _merge_staged(
         .write.partitionBy(partition_column)
         .parquet(merged_path)
     )
+    if before:
+        before(current, staged)
     schema = current.select(*order).schema
     merged = spark.read.schema(schema).parquet(merged_path).select(*order)
     with noted_swap(spark, merged_path, schema, target, partition_column, touched):
@@ -240,11 +248,12 @@ def change_feed(
 
     ``change`` is 'insert' (key not in the target), 'update' (some column of
     ``compare`` differs from a target row, NULLs equal) or 'same'; ``moved``
-    is true when the key changes partition.
+    is true when the key changes partition.  ``replaced`` holds the target rows
+    that give way, with all their columns.
     """
     keys = list(keys)
     t = target.where(has_keys(keys)).select(
-        *keys, *[F.col(c).alias(f"t_{c}") for c in compare], F.lit(True).alias("_t")
+        *keys, *[F.col(c).alias(f"t_{c}") for c in compare], F.struct(*target.columns).alias("_t")
     )
     s = source.select(*keys, *[F.col(c).alias(f"s_{c}") for c in compare])
     differs = F.lit(False)
@@ -256,6 +265,7 @@ def change_feed(
         F.max(F.col("_t").isNotNull() & differs).alias("differs"),
         F.max(f"t_{partition_column}").alias("old"),
         F.max(f"s_{partition_column}").alias("new"),
+        F.collect_list("_t").alias("replaced"),
     )
     change = F.when(~F.col("found"), "insert").when(F.col("differs"), "update").otherwise("same")
     return per_key.select(
@@ -264,4 +274,5 @@ def change_feed(
         F.col("old").alias(f"old_{partition_column}"),
         F.col("new").alias(f"new_{partition_column}"),
         (F.col("old").isNotNull() & F.col("new").isNotNull() & (F.col("old") != F.col("new"))).alias("moved"),
+        "replaced",
     )

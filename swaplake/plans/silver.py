@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from swaplake.operators.checks import KeyViolation, discover_key
 from swaplake.operators.dedup import LATEST_ORDER, latest_per_key
 from swaplake.operators.flatten import to_silver
-from swaplake.operators.gold import daily_transaction_customer
+from swaplake.operators.gold import daily_with_sketches, weekly_customer
 from swaplake.operators.partitions import empty_partitions, overwrite_partitions, table_exists
 from swaplake.operators.upsert import MergeResult, merge
+from swaplake.plans.history import record_changes
 from swaplake.plans.ingest import read_bronze
-from swaplake.schemas import GOLD, SILVER, SILVER_COLUMNS, SILVER_KEYS
+from swaplake.schemas import GOLD, GOLD_STORED, SILVER, SILVER_COLUMNS, SILVER_KEYS
 from swaplake.sources.fs import exists
 from swaplake.sources.scratch import stored
 from swaplake.sources.tables import read_table
@@ -65,6 +67,7 @@ def refresh_silver(
     quarantine: str,
     days: Iterable[str] | None = None,
     discover_keys: bool = False,
+    changes: str | None = None,
 ) -> RefreshResult:
     """Upsert all of bronze (or only ``days``) into silver by (network, transaction_id).
 
@@ -72,6 +75,9 @@ def refresh_silver(
     the incoming rows instead; `KeyViolation` is raised, and silver left as it
     was, when there are none.  The result names the keys used.
 
+    With ``changes``, a folder beside silver, the refresh leaves a feed there of
+    what it changed, from which `swaplake.plans.history` restores earlier states.
+
     Only the chosen bronze partitions are read.  Rows with a NULL key go to
     ``quarantine``, where they replace those of earlier refreshes of the same
     days; the result counts this run's.  Silver is created on the first run.
@@ -86,7 +92,8 @@ def refresh_silver(
         keys = discover_key(latest)
         if keys is None:
             raise KeyViolation("no set of up to three columns identifies the incoming rows; silver was not changed")
-    result = merge(latest, silver, keys, "txn_date", staging_dir, keys_checked=True)
+    result = merge(latest, silver, keys, "txn_date", staging_dir, keys_checked=True,
+                   before=partial(record_changes, changes) if changes else None)
     return RefreshResult(result, quarantined, tuple(keys))
 
 
@@ -103,7 +110,7 @@ def refresh_gold(
     Other gold days are not read or rewritten.
     """
     rows = read_silver(spark, silver, None if days is None else list(days))
-    summary = daily_transaction_customer(rows).select(*GOLD.fieldNames())
+    summary = daily_with_sketches(rows).select(*GOLD_STORED.fieldNames())
     if table_exists(spark, gold):
         # Distinct values of the partition column come from the file listing alone.
         present = {r[0] for r in rows.select("txn_date").distinct().collect()}
@@ -113,5 +120,11 @@ def refresh_gold(
     overwrite_partitions(summary, gold, "txn_date")
 
 
-def read_gold(spark: SparkSession, gold: str, days: Iterable[str] | None = None) -> DataFrame:
-    return read_table(spark, gold, days, schema=GOLD)
+def read_gold(spark: SparkSession, gold: str, days: Iterable[str] | None = None, *, stored: bool = False) -> DataFrame:
+    """Gold rows; ``stored`` adds the sketch that each of them carries."""
+    return read_table(spark, gold, days, schema=GOLD_STORED if stored else GOLD)
+
+
+def weekly_gold(spark: SparkSession, gold: str) -> DataFrame:
+    """Activity per week and customer, from the gold table alone."""
+    return weekly_customer(read_gold(spark, gold, stored=True))

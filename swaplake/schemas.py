@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     IntegerType,
     LongType,
     StringType,
@@ -118,9 +119,13 @@ GOLD = StructType(
     ]
 )
 
+# Gold as stored: each row also carries a mergeable sketch of its distinct networks.
+GOLD_STORED = StructType([*GOLD.fields, StructField("networks", BinaryType())])
+
 __all__ = [
     "BRONZE",
     "GOLD",
+    "GOLD_STORED",
     "LINEAGE",
     "MARKET_EXECUTION",
     "PARTITION_COLUMN",

@@ -27,6 +27,20 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """True when a file that readers see, so not below a name that begins with ``_`` or ``.``, is under ``path``."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return False
+    depth = p.depth()
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        names = files.next().getPath().toUri().getPath().split("/")[depth + 1 :]
+        if not any(name.startswith(("_", ".")) for name in names):
+            return True
+    return False
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in the same run (never a caller's path)."""
     fs, p = _fs_path(spark, path)

@@ -129,3 +129,22 @@ def test_year_zero_is_no_run_day(spark):
     days = spark.createDataFrame([("0000-01-01",), ("0001-01-01",)], "t string")
     assert [r[0] for r in days.select(run_day_column(F.col("t"))).collect()] == [None, "0001-01-01"]
     assert run_day("0000-01-01") is None
+
+
+def test_first_ingest_can_be_restarted_after_a_stop(spark, scratch, monkeypatch):
+    from swaplake.operators import partitions
+
+    root, bronze = landing(scratch), f"{scratch}/bronze"
+
+    def stop(rows, target, column, value):
+        rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/{column}={value}")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(partitions, "write_partition", stop)
+        with pytest.raises(RuntimeError):
+            ingest_day(spark, root, "2023-10-28", bronze)
+    assert ingest_day(spark, root, "2023-10-29", bronze) == 1
+    assert read_bronze(spark, bronze, ["2023-10-28"]).count() == 8
+    assert backfill(spark, root, ["2023-10-28", "2023-10-29"], bronze, resume=True)["2023-10-29"] is None
+    assert read_bronze(spark, bronze).count() == 9

@@ -226,3 +226,44 @@ def test_target_rows_outside_the_scope_of_a_merge_stay(spark, table, scratch):
     source = frame(spark, [(1, "new", "d1"), (2, "new", "d2")])
     merge(source, table, ["k"], "d", f"{scratch}/staging", scope="d = 'd2'")
     assert rows(spark, table) == [(1, "a", "d1"), (1, "new", "d1"), (2, "new", "d2"), (3, "c", "d2")]
+
+
+def _killed(target):
+    """What the loss of the process leaves of a first write: folders, and no file that readers see."""
+    import os
+
+    os.makedirs(f"{target}/_temporary/0/task_0/d=d1")
+    open(f"{target}/_temporary/0/task_0/d=d1/part-0.parquet", "wb").close()
+    os.makedirs(f"{target}/d=d1/_temporary/0")
+
+
+def test_leftovers_of_a_killed_first_write_are_no_table(spark, scratch):
+    for name, write in {
+        "merged": lambda t: merge(frame(spark, BASE), t, ["k"], "d", f"{scratch}/staging"),
+        "created": lambda t: create_if_missing(frame(spark, BASE), t, "d"),
+        "overwritten": lambda t: overwrite_partitions(frame(spark, BASE), t, "d"),
+    }.items():
+        target = f"{scratch}/{name}"
+        _killed(target)
+        write(target)
+        assert rows(spark, target) == sorted(BASE)
+    _killed(f"{scratch}/replaced")
+    replace_partition(frame(spark, BASE[:1]), f"{scratch}/replaced", "d", "d1")
+    assert rows(spark, f"{scratch}/replaced") == BASE[:1]
+
+
+def test_a_stopped_first_write_is_finished_by_the_next_one(spark, scratch, monkeypatch):
+    write = partitions.write_partitions
+
+    def stop_midway(new, target, column):
+        write(new.where("k = 2"), target, column)
+        raise RuntimeError("stopped")
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS first_writes LOCATION '{scratch}/first_writes'")
+    for target in (f"{scratch}/first", "first_writes.first"):
+        with monkeypatch.context() as patch:
+            patch.setattr(partitions, "write_partitions", stop_midway)
+            with pytest.raises(RuntimeError):
+                merge(frame(spark, BASE), target, ["k"], "d", f"{scratch}/staging")
+        merge(frame(spark, [(2, "new", "d3")]), target, ["k"], "d", f"{scratch}/staging")
+        assert rows(spark, target) == [(1, "a", "d1"), (2, "new", "d3"), (3, "c", "d2")]
