@@ -395,15 +395,15 @@ def overlap_groups(
     distinct = stored(
         marked.where("n > 0").groupBy("digest").agg(F.min(key).alias("least"), F.min("row").alias("node")), "distinct-sets"
     )
-    points = marked.join(distinct.select(F.col("node").alias("row")), "row", "left_semi")
+    # These joins are never broadcast: both sides grow with the documents, so the plan is the same at every size.
+    points = stored(marked.join(distinct.select(F.col("node").alias("row")).hint("merge"), "row", "left_semi"), "points")
     met = component_links(candidate_links(points.select(F.col("row").alias("node"), "n", "prefix"), percent))
     labels = met.select(F.col("a").alias("row"), F.col("b").alias("component"))
     labels = labels.unionByName(met.select(F.col("b").alias("row"), F.col("b").alias("component")).distinct())
     members = stored(points.join(labels, "row").select(F.col("row").alias("node"), "id", "h0", "h1", "n", "component"), "candidates")
-    # Stored, so that Spark knows how few they are before it decides how to bring them to their texts.
-    blocks = stored(_blocks(members, task_shingles), "blocks")
+    blocks = _blocks(members, task_shingles)
     texts = docs.select("id", "text", *print_of).join(
-        blocks.withColumnRenamed("id", "own_id"), ["h0", "h1"]
+        blocks.withColumnRenamed("id", "own_id").hint("merge"), ["h0", "h1"]
     ).where(F.col("id").eqNullSafe(F.col("own_id")))
     sets = texts.select("node", "component", "block", columns.whole("text").alias("items"))
     links = sets.groupBy("block").applyInArrow(_similar_nodes(percent), "src long, dst long")
