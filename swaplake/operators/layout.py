@@ -10,6 +10,8 @@ Parquet min/max statistics let point lookups skip files.
 * `zorder_by`: maps each column to a quantile bucket, interleaves the bucket
   bits into one Z-value and range-clusters on that, so lookups on either
   column touch few files.
+* `index_values`, `rows_with_value`: a stored table of each file's value range
+  chooses the files of a lookup before any of them is opened.
 * `compact_partitions`: rewrites each partition into the least number of
   files of at most ``rows_per_file`` rows, with balanced tasks.
 
@@ -173,6 +175,33 @@ def file_ranges(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def index_values(df: DataFrame, column: str, path: str) -> None:
+    """Store the range of ``column`` in each data file of ``df`` in the new table ``path``.
+
+    Build it after the table is rewritten, while nothing writes to the table.
+    """
+    changed = F.unix_millis("_metadata.file_modification_time")
+    times = df.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.max(changed).alias("changed"))
+    file_ranges(df, column).join(times, "file").write.parquet(path)
+
+
+def rows_with_value(df: DataFrame, column: str, value, index: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is ``value``, from the files that can hold it by ``index``.
+
+    Spark tests a file's path and time while it plans the scan, so other files
+    are never opened, not even for their footers.  Files newer than all those
+    in the index are read too, so rows added since are found.  Only the paths of
+    files that can hold the value reach the driver, which lists the files anyway.
+    """
+    ranges = df.sparkSession.read.parquet(index)
+    newest = ranges.agg(F.coalesce(F.max("changed"), F.lit(0))).first()[0]
+    holding = ranges.where(F.lit(value).between(F.col("min_value"), F.col("max_value"))).select("file")
+    readable = F.col("_metadata.file_path").isin([r.file for r in holding.toLocalIterator()]) | (
+        F.unix_millis("_metadata.file_modification_time") > newest
+    )
+    return df.where(readable & (F.col(column) == F.lit(value)))
+
+
 def files_covering(df: DataFrame, column: str, value) -> int:
     """Number of data files whose [min, max] range of ``column`` includes ``value``."""
     stats = file_ranges(df, column)

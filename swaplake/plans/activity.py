@@ -127,9 +127,69 @@ def fee_totals_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weekly_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each starting week that are active again in the weeks after.
+
+    Weeks run from Monday to Sunday in UTC.  The windows run over a customer's
+    active weeks and over the per-week result, never over transactions.
+    """
+    week = F.trunc("day", "week")
+    weeks = _customer_days(spark, tables_dir).select("customer_id", week.alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("customer_id"))
+    active = (
+        weeks.withColumn("cohort_week", first)
+        .groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_after"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    size = F.max(F.when(F.col("weeks_after") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_week"))
+    return active.select("cohort_week", "weeks_after", size.alias("cohort_size"), "active_customers")
+
+
+CUBE = ("txn_date", "network", "execution_plan", "token")
+
+
+def activity_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions, customers and swaps for every subset of day, network, plan and fee token.
+
+    ``grouped_by`` names the subset.  Transactions are first reduced to one row
+    per customer and finest group, so only those are repeated for each subset.
+    """
+    latest = inputs.latest(spark, tables_dir).withColumn("token", F.upper(F.trim("protocol_fee_token")))
+    finest = latest.groupBy(*CUBE, "customer_id").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("swap_count").alias("swaps")
+    )
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
+    return finest.cube(*CUBE).agg(
+        names.alias("grouped_by"),
+        F.sum("transactions").alias("transactions"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.coalesce(F.sum("swaps"), F.lit(0)).alias("swap_total"),
+    ).select("grouped_by", *CUBE, "transactions", "customers", "swap_total")
+
+
 # Reference SQL (DuckDB) for the activity reports.
 _DAY = "DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER)"
 
+WEEKLY_CUSTOMER_RETENTION_SQL = inputs.LANDING_VIEWS_SQL + f"""
+, w AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', {_DAY}) AS DATE) AS week FROM latest
+        WHERE customer_id IS NOT NULL AND date IS NOT NULL),
+c AS (SELECT customer_id, min(week) AS cohort_week FROM w GROUP BY ALL),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY ALL)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_after, cohort_size, count(*) AS active_customers
+FROM w JOIN c USING (customer_id) JOIN s USING (cohort_week) GROUP BY ALL
+"""
+
+ACTIVITY_CUBE_SQL = inputs.LANDING_VIEWS_SQL + """
+, l AS (SELECT txn_date, network, execution_plan, upper(trim(protocol_fee_token)) AS token, customer_id, swap_count
+        FROM latest)
+SELECT concat_ws(',', CASE WHEN grouping(txn_date) = 0 THEN 'txn_date' END, CASE WHEN grouping(network) = 0 THEN 'network' END,
+         CASE WHEN grouping(execution_plan) = 0 THEN 'execution_plan' END,
+         CASE WHEN grouping(token) = 0 THEN 'token' END) AS grouped_by,
+       txn_date, network, execution_plan, token, count(*) AS transactions, count(DISTINCT customer_id) AS customers,
+       CAST(coalesce(sum(swap_count), 0) AS BIGINT) AS swap_total
+FROM l GROUP BY CUBE (txn_date, network, execution_plan, token)
+"""
+
 CUSTOMER_ROLLING_7D_SQL = inputs.LANDING_VIEWS_SQL + f"""
 , d AS (
   SELECT customer_id, {_DAY} AS day, count(*) AS n, coalesce(sum(swap_count), 0) AS s

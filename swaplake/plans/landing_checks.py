@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from swaplake.functions import execution as X
 from swaplake.functions.time import day_text_to_date, utc_day_of_epoch
 from swaplake.operators.upsert import merge
 from swaplake.plans import inputs
 from swaplake.plans.silver import silver_source
-from swaplake.schemas import SILVER_COLUMNS, SILVER_KEYS
+from swaplake.schemas import RAW, SILVER_COLUMNS, SILVER_KEYS
 from swaplake.sources.scratch import scratch_folder
 
 
@@ -210,7 +213,122 @@ def market_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fee_charge_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder day and network, transactions with a protocol fee that were never charged, and the reverse.
+
+    Charges are summed per transaction before the join, so each transaction
+    meets one row, however often it was charged.
+    """
+    latest = inputs.latest(spark, tables_dir).select(
+        "network", "transaction_id", "txn_date", F.col("protocol_fee_token").isNotNull().alias("has_fee")
+    )
+    events = inputs.market_events(spark, tables_dir)
+    charges = (
+        events.where((F.lower("eventType") == "feecharged") & F.col("transaction_id").isNotNull())
+        .groupBy("network", "transaction_id")
+        .agg(F.sum("amount").alias("amount"), F.lit(True).alias("charged"))
+    )
+    charged = F.col("charged").isNotNull()
+    return (
+        latest.join(charges, ["network", "transaction_id"], "left")
+        .groupBy("txn_date", "network")
+        .agg(
+            F.count_if("has_fee").alias("fee_transactions"),
+            F.count_if(F.col("has_fee") & ~charged).alias("uncharged"),
+            F.count_if(~F.col("has_fee") & charged).alias("charged_without_fee"),
+            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("charged_amount"),
+        )
+    )
+
+
+def _element(kind: DataType) -> DataType:
+    """The type inside any lists around it."""
+    return _element(kind.elementType) if isinstance(kind, ArrayType) else kind
+
+
+def _any_struct(kind: DataType, value: Column, test: Callable[[Column], Column]) -> Column:
+    """Whether ``test`` holds for the struct ``value``, or for any struct in the lists it is made of."""
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda item: _any_struct(kind.elementType, item, test))
+    return test(value)
+
+
+def filled_fields(schema: StructType) -> Iterator[tuple[str, Column]]:
+    """Each field at any depth of ``schema``, as a dotted name, and whether a row fills it anywhere.
+
+    Lists leave no mark in the name.  An empty struct, list or text is a value.
+    """
+
+    def walk(fields: StructType, above: str, in_any: Callable[[Callable[[Column], Column]], Column]):
+        for field in fields:
+            name, kind = field.name, field.dataType
+            yield above + name, in_any(lambda row, name=name: row[name].isNotNull())
+            if isinstance(_element(kind), StructType):
+                yield from walk(
+                    _element(kind),
+                    f"{above}{name}.",
+                    lambda test, name=name, kind=kind: in_any(lambda row: _any_struct(kind, row[name], test)),
+                )
+
+    yield from walk(schema, "", lambda test: test(F.struct(*schema.fieldNames())))
+
+
+def field_coverage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many landed records of each folder day fill each field, at any depth of the record.
+
+    All fields are counted in one pass; only one row of counts per day and task is shuffled.
+    """
+    names, tests = zip(*filled_fields(RAW))
+    counts = inputs.landing(spark, tables_dir).groupBy("txn_date").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.array(*[F.count_if(test) for test in tests]).alias("filled"),
+    )
+    fields = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("field"), F.col("filled"))
+    return counts.select("txn_date", "records", F.inline(fields).alias("field", "filled")).select(
+        "txn_date", "field", "records", "filled"
+    )
+
+
 # Reference SQL (DuckDB) for the data-quality reports.
+FEE_CHARGE_RECONCILIATION_SQL = inputs.LANDING_VIEWS_SQL + """
+, c AS (SELECT l.txn_date, l.network, l.transaction_id, l.protocol_fee_token IS NOT NULL AS fee, e.event_id, e.amount
+        FROM latest l LEFT JOIN market_events e ON e.network = l.network AND e.transaction_id = l.transaction_id
+         AND lower(e.eventType) = 'feecharged')
+SELECT txn_date, network, count(DISTINCT transaction_id) FILTER (WHERE fee) AS fee_transactions,
+       count(DISTINCT transaction_id) FILTER (WHERE fee AND event_id IS NULL) AS uncharged,
+       count(DISTINCT transaction_id) FILTER (WHERE NOT fee AND event_id IS NOT NULL) AS charged_without_fee,
+       coalesce(sum(amount), 0) AS charged_amount
+FROM c GROUP BY ALL
+"""
+
+FIELD_COVERAGE_BY_DAY_SQL = inputs.LANDING_VIEWS_SQL + """
+, r AS (SELECT txn_date, id, customer_id, date, m, coalesce(m.protocol_fees, []) AS fees,
+          coalesce(m.pool.protocol_fees, []) AS pool_fees, coalesce(m.pool.split_swaps, []) AS splits,
+          flatten(list_transform(coalesce(m.pool.split_swaps, []), lambda s: coalesce(s.swap_route, []))) AS hops,
+          coalesce(m.hybrid.SplitSwapResults, []) AS results FROM rec),
+f AS (SELECT txn_date, {
+  'id': id IS NOT NULL, 'customer_id': customer_id IS NOT NULL, 'date': date IS NOT NULL,
+  'market_execution_json': m IS NOT NULL,
+  'market_execution_json.source_amount': m.source_amount IS NOT NULL,
+  'market_execution_json.destination_amount': m.destination_amount IS NOT NULL,
+  'market_execution_json.protocol_fees': m.protocol_fees IS NOT NULL,
+  'market_execution_json.protocol_fees.token': len(list_filter(fees, lambda x: x.token IS NOT NULL)) > 0,
+  'market_execution_json.protocol_fees.amount': len(list_filter(fees, lambda x: x.amount IS NOT NULL)) > 0,
+  'market_execution_json.pool': m.pool IS NOT NULL,
+  'market_execution_json.pool.split_swaps': m.pool.split_swaps IS NOT NULL,
+  'market_execution_json.pool.split_swaps.swap_route': len(list_filter(splits, lambda x: x.swap_route IS NOT NULL)) > 0,
+  'market_execution_json.pool.split_swaps.swap_route.pool_id': len(list_filter(hops, lambda x: x.pool_id IS NOT NULL)) > 0,
+  'market_execution_json.pool.protocol_fees': m.pool.protocol_fees IS NOT NULL,
+  'market_execution_json.pool.protocol_fees.token': len(list_filter(pool_fees, lambda x: x.token IS NOT NULL)) > 0,
+  'market_execution_json.pool.protocol_fees.amount': len(list_filter(pool_fees, lambda x: x.amount IS NOT NULL)) > 0,
+  'market_execution_json.hybrid': m.hybrid IS NOT NULL,
+  'market_execution_json.hybrid.SplitSwapResults': m.hybrid.SplitSwapResults IS NOT NULL,
+  'market_execution_json.hybrid.SplitSwapResults.order_book_filled_order_ids':
+    len(list_filter(results, lambda x: x.order_book_filled_order_ids IS NOT NULL)) > 0} AS tests FROM r),
+e AS (SELECT txn_date, unnest(map_entries(CAST(to_json(tests) AS MAP(VARCHAR, BOOLEAN)))) AS t FROM f)
+SELECT txn_date, t.key AS field, count(*) AS records, count(*) FILTER (WHERE t.value) AS filled FROM e GROUP BY ALL
+"""
+
 LATE_ARRIVAL_REPORT_SQL = inputs.LANDING_VIEWS_SQL + """
 , r AS (SELECT txn_date, network, date,
           TRY_CAST(txn_date AS DATE) - (DATE '1970-01-01' + CAST(floor(date / 86400) AS INTEGER)) AS lag

@@ -40,6 +40,29 @@ def test_zorder_keeps_rows_and_narrows_lookups(spark, sf001, scratch):
         assert layout.files_covering(z, col, value) < layout.files_covering(plain, col, value)
 
 
+def test_lookup_opens_only_files_that_can_hold_the_value(spark, scratch):
+    path, index = f"{scratch}/t", f"{scratch}/ranges"
+    rows = spark.range(1000).select("id", (F.col("id") % 2).alias("part"))
+    rows.repartitionByRange(5, "id").write.partitionBy("part").parquet(path)
+    schema = "id long, part int"
+    layout.index_values(spark.read.schema(schema).parquet(path), "id", index)
+    holding = {r.file for r in spark.read.parquet(index).where("min_value <= 500 AND max_value >= 500").collect()}
+    for folder, _, names in os.walk(path):
+        for name in names:
+            if name.endswith(".parquet") and not any(f.endswith(name) and os.path.basename(folder) in f for f in holding):
+                with open(f"{folder}/{name}", "r+b") as file:
+                    times = os.stat(file.fileno())
+                    file.write(b"made unreadable for the test")
+                os.utime(f"{folder}/{name}", ns=(times.st_atime_ns, times.st_mtime_ns))
+    table = spark.read.schema(schema).parquet(path)
+    assert [tuple(r) for r in layout.rows_with_value(table, "id", 500, index).collect()] == [(500, 0)]
+    # A file that came after the index is searched too.
+    spark.createDataFrame([(500,), (3,)], "id long").coalesce(1).write.parquet(f"{path}/part=7")
+    table = spark.read.schema(schema).parquet(path)
+    found = layout.rows_with_value(table, "id", 500, index).collect()
+    assert sorted(tuple(r) for r in found) == [(500, 0), (500, 7)]
+
+
 def test_compaction_law(spark, sf001, scratch):
     ledger = read_dataset(spark, sf001, "swap_ledger")
     path = f"{scratch}/silver"
