@@ -36,8 +36,8 @@ def gold_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     later_days = (
         Window.partitionBy("network", "transaction_id").orderBy(F.desc("txn_date")).rowsBetween(Window.unboundedPreceding, -1)
     )
-    taken_over = F.min("first_landed").over(later_days)
-    counted = per_day.select(
+    taken_over = F.col("taken_over")
+    counted = per_day.withColumn("taken_over", F.min("first_landed").over(later_days)).select(
         "txn_date",
         F.explode(
             F.array(
