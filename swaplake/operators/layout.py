@@ -21,8 +21,10 @@ A named table is rewritten into a new location and switched over with one
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,6 +53,26 @@ def cluster_by_range(df: DataFrame, column: str, files: int) -> DataFrame:
     return nulls.union(values)
 
 
+#: Shares into which text values are cut before they are bucketed.
+TEXT_SHARES = 256
+
+
+def _text_place(df: DataFrame, column: str):
+    """The number of the share, of about equally many rows, that a text value falls into.
+
+    Whole values are compared, so a long common beginning does no harm.  Only
+    the first value of each share comes to the driver.
+    """
+    shares = df.where(F.col(column).isNotNull()).select(column).repartitionByRange(TEXT_SHARES, column)
+    firsts = shares.groupBy(F.spark_partition_id()).agg(F.min(column).alias("first")).collect()
+    bounds = sorted(r["first"] for r in firsts)
+
+    def place(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else float(bisect_right(bounds, v)) for v in values.to_pylist()], pa.float64())
+
+    return F.arrow_udf(place, "double")(F.col(column))
+
+
 def _sortable(df: DataFrame, column: str):
     """A numeric key with the column's order, for quantile bucketing."""
     t = df.schema[column].dataType.typeName()
@@ -60,8 +82,7 @@ def _sortable(df: DataFrame, column: str):
     if t == "date":
         return F.unix_date(c).cast("double")
     if t in ("string", "binary"):
-        # The first 7 bytes, right-padded, read as one number: byte order is kept.
-        return F.conv(F.rpad(F.hex(F.substring(c, 1, 7)), 14, "0"), 16, 10).cast("double")
+        return _text_place(df, column)
     return c.cast("double")
 
 

@@ -87,6 +87,15 @@ def test_zorder_on_a_string_and_a_number(spark, sf001, scratch):
     assert layout.files_covering(out, "network", "arbor") < 8
 
 
+def test_zorder_tells_values_with_a_common_beginning_apart(spark, scratch):
+    name = F.when(F.col("id") % 50 == 0, None).otherwise(F.format_string("a long common beginning %05d", (F.col("id") * 7919) % 4000))
+    rows = spark.range(4000).select("id", name.alias("name"))
+    layout.zorder_by(rows, ["name", "id"], 16).write.parquet(f"{scratch}/z")
+    out = spark.read.parquet(f"{scratch}/z")
+    assert same_rows(rows, out)
+    assert layout.files_covering(out, "name", "a long common beginning 02001") <= 8
+
+
 def test_compaction_keeps_completion_markers(spark, scratch):
     path = f"{scratch}/marked"
     for day in ("d1", "d2"):
