@@ -29,8 +29,10 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from swaplake.operators.partitions import finish_swaps, noted_swap
 from swaplake.session import ensure_checkpoint_dir
-from swaplake.sources.fs import has_marker, list_dirs, put_marker
+from swaplake.sources.fs import delete_own, has_marker, list_dirs, put_marker
+from swaplake.sources.scratch import scratch_folder
 
 
 def cluster_by_range(df: DataFrame, column: str, files: int) -> DataFrame:
@@ -155,25 +157,41 @@ def compact_partitions(df: DataFrame, path: str, partition_column: str, rows_per
     per partition.  Groups are hash-spread over tasks; a task holding several
     groups of one partition writes them as one stream that
     ``maxRecordsPerFile`` cuts at group size, so the file count per partition
-    is still the number of groups.  The rewrite is a dynamic partition
-    overwrite: new files are staged and each partition is swapped at commit.
+    is still the number of groups.
+
+    ``df`` is the dataset at ``path``, which is read again once earlier writes
+    that were stopped are finished.  The new files are first written to the
+    shared folder; if the replacement is stopped, the next write to the table,
+    or the next compaction, completes it from there.
     Partitions that had Spark's completion marker get it again at the end.
     """
     spark = df.sparkSession
+    finish_swaps(spark, path)
+    df = spark.read.schema(df.schema).parquet(path)
     folders = [f"{path.rstrip('/')}/{name}" for name in list_dirs(spark, path)]
     complete = [folder for folder in folders if has_marker(spark, folder)]
-    groups = exact_file_groups(df, partition_column, rows_per_file)
-    spread = groups.repartition(partition_column, "_group").sortWithinPartitions(partition_column, "_group")
+    staged = scratch_folder(spark, "compacted")
+    write_groups(exact_file_groups(df, partition_column, rows_per_file), staged, partition_column, rows_per_file)
+    kept = spark.read.schema(df.schema).parquet(staged)
+    with noted_swap(spark, staged, kept.schema, path, partition_column, []):
+        write_groups(kept.withColumn("_group", F.col("_metadata.file_name")), path, partition_column, rows_per_file)
+    for folder in complete:
+        put_marker(spark, folder)
+    delete_own(spark, staged)
+
+
+def write_groups(rows: DataFrame, path: str, partition_column: str, rows_per_file: int) -> None:
+    """Replace the partitions present in ``rows``, with one file for each full ``_group``."""
     (
-        spread.drop("_group")
+        rows.repartition(partition_column, "_group")
+        .sortWithinPartitions(partition_column, "_group")
+        .drop("_group")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(partition_column)
         .parquet(path)
     )
-    for folder in complete:
-        put_marker(spark, folder)
 
 
 def rewrite_table(spark: SparkSession, table: str, rows: DataFrame, new_location: str) -> None:

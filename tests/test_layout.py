@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 import pyspark.sql.functions as F
 
 from swaplake.operators import layout
@@ -96,6 +97,29 @@ def test_zorder_tells_values_with_a_common_beginning_apart(spark, scratch):
     assert layout.files_covering(out, "name", "a long common beginning 02001") <= 8
 
 
+def test_stopped_compaction_loses_no_row(spark, scratch, monkeypatch):
+    path = f"{scratch}/t"
+    rows = spark.range(100).select("id", F.format_string("d%d", F.col("id") % 3).alias("day"))
+    rows.repartition(8).write.partitionBy("day").parquet(path)
+    table = spark.read.schema("id long, day string").parquet(path)
+    write = layout.write_groups
+
+    def stop_midway(new, target, *options):
+        if target == path:
+            write(new.where("day = 'd0' AND id < 30"), target, *options)
+            raise InterruptedError
+        write(new, target, *options)
+
+    monkeypatch.setattr(layout, "write_groups", stop_midway)
+    with pytest.raises(InterruptedError):
+        layout.compact_partitions(table, path, "day", 20)
+    monkeypatch.undo()
+    layout.compact_partitions(table, path, "day", 20)
+    after = spark.read.schema("id long, day string").parquet(path)
+    assert same_rows(after, rows)
+    assert after.select("_metadata.file_path").distinct().count() == 6
+
+
 def test_compaction_keeps_completion_markers(spark, scratch):
     path = f"{scratch}/marked"
     for day in ("d1", "d2"):
