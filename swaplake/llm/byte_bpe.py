@@ -21,6 +21,7 @@ import io
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import cache, cached_property, lru_cache
 
@@ -40,6 +41,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _LONG_TEXT = 1_000_000
 _REMEMBERED = 40_000
 _LONGEST_REMEMBERED = 64
+#: Places for answers on neighbouring tokens, of 8 bytes each.
+_PAIRS = 1_000_003
 _ROWS_AT_ONCE = 256
 
 
@@ -108,7 +111,7 @@ class ByteBpe:
         kinds = {signs: f"[{signs}||[{letters}{numbers}]]", r"\p{L}": rf"[\p{{L}}--[{letters}]]", r"\p{N}": rf"[\p{{N}}--[{numbers}]]"}
         strict = regex.sub("|".join(map(regex.escape, kinds)), lambda m: kinds[m.group()], pattern)
         self.strict = regex.compile(strict, regex.V1) if self.newer else self.pattern
-        self.fits = _Remembered(self._fits)
+        self.answers = array("Q", bytes(8 * _PAIRS))
         self.packed = _Remembered(self._pack)
 
     @cached_property
@@ -142,9 +145,16 @@ class ByteBpe:
                 ranks[at - 1] = self.ids.get(parts[at - 1] + parts[at], none)
         return [self.ids[part] for part in parts]
 
-    def _fits(self, neighbours: tuple[int | None, int]) -> bool:
-        before, token = neighbours
-        return before is None or self.merge(self.tokens[before] + self.tokens[token]) == [before, token]
+    def fits(self, before: int | None, token: int) -> bool:
+        """Whether merging gives these two tokens again; the answer is kept until another pair needs its place."""
+        if before is None:
+            return True
+        pair = (before << 32 | token) + 1
+        answer = self.answers[pair % _PAIRS]
+        if answer >> 1 != pair:
+            answer = pair << 1 | (self.merge(self.tokens[before] + self.tokens[token]) == [before, token])
+            self.answers[pair % _PAIRS] = answer
+        return bool(answer & 1)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one match of the split pattern."""
@@ -156,7 +166,7 @@ class ByteBpe:
         matches = self.automaton.iter_long(text)
         while at < len(text):
             longest = token = next(matches)[1]
-            while not self.fits[before, token]:
+            while not self.fits(before, token):
                 token = self.shorter[token]
                 while token is None:  # nothing fits here: try less in place of the token before
                     longest, back = None, found.pop()

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
+from swaplake.llm import byte_bpe
 from swaplake.llm.byte_bpe import PATTERN, BpeColumns, ByteBpe, read_ranks, token_count
 
 
@@ -43,9 +44,10 @@ def test_long_pieces_equal_the_library(codec, library):
         assert ids(codec.encode(text)) == library.encode_ordinary(text)
 
 
-def test_forgotten_pieces_are_encoded_again(library):
+def test_forgotten_pieces_are_encoded_again(library, monkeypatch):
     codec = ByteBpe(read_ranks())
-    codec.packed.size = codec.fits.size = 3
+    codec.packed.size = 3
+    monkeypatch.setattr(byte_bpe, "_PAIRS", 3)
     text = "the hat, uneach andonated the threeran. reouener the hat hationon " * 3
     assert ids(codec.encode(text)) == library.encode_ordinary(text)
     assert len(codec.packed) <= 3 and len(codec.packed.older) <= 3
