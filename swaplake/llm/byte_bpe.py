@@ -43,6 +43,8 @@ _REMEMBERED = 40_000
 _LONGEST_REMEMBERED = 64
 #: Places for answers on neighbouring tokens, of 8 bytes each.
 _PAIRS = 1_000_003
+#: Stands for no token; ids are below it, so that two of them and an answer fit into 8 bytes.
+_NONE = (1 << 20) - 1
 _ROWS_AT_ONCE = 256
 
 
@@ -111,6 +113,8 @@ class ByteBpe:
         kinds = {signs: f"[{signs}||[{letters}{numbers}]]", r"\p{L}": rf"[\p{{L}}--[{letters}]]", r"\p{N}": rf"[\p{{N}}--[{numbers}]]"}
         strict = regex.sub("|".join(map(regex.escape, kinds)), lambda m: kinds[m.group()], pattern)
         self.strict = regex.compile(strict, regex.V1) if self.newer else self.pattern
+        if max(self.tokens) >= _NONE:
+            raise ValueError(f"ranks must be below {_NONE}")
         self.answers = array("Q", bytes(8 * _PAIRS))
         self.packed = _Remembered(self._pack)
 
@@ -145,39 +149,48 @@ class ByteBpe:
                 ranks[at - 1] = self.ids.get(parts[at - 1] + parts[at], none)
         return [self.ids[part] for part in parts]
 
-    def fits(self, before: int | None, token: int) -> bool:
-        """Whether merging gives these two tokens again; the answer is kept until another pair needs its place."""
-        if before is None:
-            return True
-        pair = (before << 32 | token) + 1
+    def fitting(self, before: int, token: int) -> int:
+        """The longest among ``token`` and the tokens it begins with that fits behind ``before``, or `_NONE`.
+
+        The answer is kept until another pair needs its place.
+        """
+        pair = (before << 20 | token) + 1
         answer = self.answers[pair % _PAIRS]
-        if answer >> 1 != pair:
-            answer = pair << 1 | (self.merge(self.tokens[before] + self.tokens[token]) == [before, token])
-            self.answers[pair % _PAIRS] = answer
-        return bool(answer & 1)
+        if answer >> 20 == pair:
+            return answer & _NONE
+        if self.merge(self.tokens[before] + self.tokens[token]) == [before, token]:
+            chosen = token
+        else:
+            less = self.shorter[token]
+            chosen = _NONE if less is None else self.fitting(before, less)
+        self.answers[pair % _PAIRS] = pair << 20 | chosen
+        return chosen
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one match of the split pattern."""
         if piece in self.ids:
             return [self.ids[piece]]
-        text = piece.decode("latin-1")
-        found: list[int] = []
-        before, at = None, 0
-        matches = self.automaton.iter_long(text)
-        while at < len(text):
-            longest = token = next(matches)[1]
-            while not self.fits(before, token):
-                token = self.shorter[token]
-                while token is None:  # nothing fits here: try less in place of the token before
-                    longest, back = None, found.pop()
-                    before = found[-1] if found else None
+        text, end = piece.decode("latin-1"), len(piece)
+        answers, longest_from = self.answers, self.automaton.iter_long
+        stop, before = next(matches := longest_from(text))
+        found, at = [before], stop + 1
+        while at < end:
+            stop, longest = next(matches)
+            pair = (before << 20 | longest) + 1
+            answer = answers[pair % _PAIRS]
+            token = answer & _NONE if answer >> 20 == pair else self.fitting(before, longest)
+            if token == longest:
+                at = stop + 1
+            else:
+                while token == _NONE:  # nothing fits here: try less in place of the token before
+                    back = found.pop()
                     at -= len(self.tokens[back])
-                    token = self.shorter[back]
+                    less = self.shorter[back]
+                    token = _NONE if less is None else self.fitting(found[-1], less) if found else less
+                at += len(self.tokens[token])
+                matches = longest_from(text, at)
             found.append(token)
             before = token
-            at += len(self.tokens[token])
-            if token != longest:
-                matches = self.automaton.iter_long(text, at)
         return found
 
     def _pack(self, piece: str) -> bytes:
