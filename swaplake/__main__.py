@@ -42,6 +42,7 @@ REPORTS = {
     "ledger_landing_drift": "landing_checks",
     "event_transaction_match": "landing_checks",
     "market_event_type_counts": "landing_checks",
+    "protocol_revenue": "revenue",
     "approx_distinct_customers_daily": "sketches",
     "approx_fee_quantiles": "sketches",
     "approx_top_pools": "sketches",
