@@ -88,7 +88,12 @@ def has_keys(keys: Sequence[str], scope: str | None = None):
 
 
 def touched_partitions(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], partition_column: str, scope: str | None = None
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    partition_column: str,
+    scope: str | None = None,
+    gone: DataFrame | None = None,
 ) -> list:
     """Partition values the merge rewrites: the source's, plus those of matched target rows.
 
@@ -97,9 +102,9 @@ def touched_partitions(
     distinct partition values (a handful of days) reach the driver.
     """
     values = source.select(partition_column)
-    if partition_column not in keys:
-        matched = target.where(has_keys(keys, scope)).select(*keys, partition_column).join(
-            source.select(*keys), list(keys), "left_semi"
+    if partition_column not in keys or gone is not None:
+        matched = target.where(has_keys(keys, scope)).select(*{*keys, partition_column}).join(
+            (source if gone is None else gone).select(*keys), list(keys), "left_semi"
         )
         values = values.unionByName(matched.select(partition_column))
     return [r[0] for r in values.distinct().collect()]
@@ -112,6 +117,7 @@ def rows_after_merge(
     partition_column: str,
     touched: Sequence,
     scope: str | None = None,
+    gone: DataFrame | None = None,
 ) -> DataFrame:
     """New content of the touched partitions: target rows without a source key, plus the source.
 
@@ -127,7 +133,7 @@ def rows_after_merge(
     )
     kept = (
         in_touched.where(has_keys(keys, scope))
-        .join(source.select(*keys), keys, "left_anti")
+        .join((source if gone is None else gone).select(*keys), keys, "left_anti")
         .unionByName(in_touched.where(~has_keys(keys, scope)))
     )
     return kept.unionByName(source.select(*current.columns))
@@ -143,6 +149,7 @@ def merge(
     keys_checked: bool = False,
     scope: str | None = None,
     before: Callable[[DataFrame | None, DataFrame], None] | None = None,
+    gone: DataFrame | None = None,
 ) -> MergeResult:
     """Upsert ``source`` into the partitioned table ``target`` (a name or a path).
 
@@ -152,6 +159,10 @@ def merge(
     ``scope`` is an SQL condition on target rows: those outside it match no
     source row and stay.  On the partition column it also prunes the search.
 
+    ``gone`` holds the keys whose target rows give way, when these are not just
+    the keys of the source: one that the source lacks is deleted.  It is read
+    several times, so pass a stored table.
+
     ``before`` is called with the target (None if there is none yet) and the
     staged source right before the first partition changes.
 
@@ -164,7 +175,7 @@ def merge(
     spark = source.sparkSession
     keys = list(keys)
     run_dir = f"{staging_dir.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    result = _merge_staged(spark, source, target, keys, partition_column, run_dir, keys_checked, scope, before)
+    result = _merge_staged(spark, source, target, keys, partition_column, run_dir, keys_checked, scope, before, gone)
     # Staging is kept if any step failed: it holds the rows being swapped in.
     delete_own(spark, run_dir)
     return result
@@ -180,6 +191,7 @@ def _merge_staged(
     keys_checked: bool,
     scope: str | None,
     before: Callable[[DataFrame | None, DataFrame], None] | None,
+    gone: DataFrame | None,
 ) -> MergeResult:
     finish_swaps(spark, target)
     src_path = f"{run_dir}/source"
@@ -192,14 +204,16 @@ def _merge_staged(
         create_if_missing(staged, target, partition_column)
         parts = tuple(r[0] for r in staged.select(partition_column).distinct().collect())
         return MergeResult(True, parts, (), rows)
-    if rows == 0:
+    if rows == 0 and gone is None:
         return MergeResult(False, (), (), 0)
     order = table_columns(spark, target)
     current = read_partitioned(spark, target, partition_column)
-    touched = touched_partitions(current, staged, keys, partition_column, scope)
+    touched = touched_partitions(current, staged, keys, partition_column, scope, gone)
+    if not touched:
+        return MergeResult(False, (), (), rows)
     merged_path = f"{run_dir}/merged"
     (
-        rows_after_merge(current, staged, keys, partition_column, touched, scope)
+        rows_after_merge(current, staged, keys, partition_column, touched, scope, gone)
         .select(*order)
         .write.partitionBy(partition_column)
         .parquet(merged_path)

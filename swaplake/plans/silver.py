@@ -47,7 +47,7 @@ def silver_source(bronze_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return latest, rejected
 
 
-def _replace_quarantine(spark: SparkSession, rejected: DataFrame, quarantine: str, days: list[str] | None) -> int:
+def replace_quarantine(spark: SparkSession, rejected: DataFrame, quarantine: str, days: list[str] | None) -> int:
     """Make ``rejected`` the quarantined rows of ``days`` (None: of all days) and count them."""
     if exists(spark, quarantine):
         old = read_table(spark, quarantine, days, schema=SILVER).select("txn_date").distinct()
@@ -85,7 +85,7 @@ def refresh_silver(
     days = None if days is None else list(days)
     rows = read_bronze(spark, bronze, days)
     latest, rejected = silver_source(rows)
-    quarantined = _replace_quarantine(spark, stored(rejected, "rejected"), quarantine, days)
+    quarantined = replace_quarantine(spark, stored(rejected, "rejected"), quarantine, days)
     keys = list(SILVER_KEYS)
     if discover_keys:
         latest = stored(latest, "latest")
