@@ -20,7 +20,7 @@ a whole, like a document's text, so it has to fit into a task's memory.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 from os.path import commonprefix
 from typing import NamedTuple
@@ -29,9 +29,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 START, END = "<|im_start|>", "<|im_end|>"
 _PROBE = "\x00"
+#: Formatted characters that a task holds before it passes them on.
+BATCH_CHARS = 4_000_000
 
 
 class Turn(NamedTuple):
@@ -97,9 +100,6 @@ def format_turns(turns: list[Turn], template: Template = marked_turns) -> Format
     return Formatted(before, spans, texts, False)
 
 
-_SPANS = "array<struct<start: int, end: int, role: string>>"
-
-
 def format_conversations(turns: DataFrame, template: Template = marked_turns) -> DataFrame:
     """One row per conversation of (conv_id, turn, role, text); a turn without a conv_id is a conversation of its own.
 
@@ -108,31 +108,37 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns) ->
     assistant turns), rewrites_history.
     """
 
-    def render(rows: pa.Array) -> pa.Array:
-        out = []
-        for conversation in rows.to_pylist():
-            said = [Turn(r["role"] or "", r["text"] or "") for r in conversation]
-            done = format_turns(said, template)
-            out.append(
-                {
-                    "formatted": done.text,
-                    "turns": [{"start": a, "end": b, "role": t.role} for t, (a, b) in zip(said, done.turns)],
-                    "loss": [{"start": a, "end": b, "role": t.role} for t, (a, b) in zip(said, done.texts) if t.role == "assistant"],
-                    "rewrites_history": done.rewrites_history,
-                }
-            )
-        span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("role", pa.string())]))
-        return pa.array(out, pa.struct([("formatted", pa.string()), ("turns", span), ("loss", span), ("rewrites_history", pa.bool_())]))
-
-    rendered = F.arrow_udf(render, f"formatted string, turns {_SPANS}, loss {_SPANS}, rewrites_history boolean")
+    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("role", pa.string())]))
+    columns = pa.struct([("formatted", pa.string()), ("turns", span), ("loss", span), ("rewrites_history", pa.bool_())])
+
+    def formatted(said: list[dict]) -> dict:
+        said = [Turn(r["role"] or "", r["text"] or "") for r in said]
+        done = format_turns(said, template)
+        return {
+            "formatted": done.text,
+            "turns": [{"start": a, "end": b, "role": t.role} for t, (a, b) in zip(said, done.turns)],
+            "loss": [{"start": a, "end": b, "role": t.role} for t, (a, b) in zip(said, done.texts) if t.role == "assistant"],
+            "rewrites_history": done.rewrites_history,
+        }
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, size, out = 0, 0, []
+            for i, conversation in enumerate(batch.column("said"), 1):
+                out.append(formatted(conversation.as_py()))
+                size += len(out[-1]["formatted"])
+                if size >= BATCH_CHARS or i == batch.num_rows:
+                    done = pa.array(out, columns).flatten()
+                    ids = batch.column("conv_id").slice(start, len(out))
+                    yield pa.RecordBatch.from_arrays([ids, *done], ["conv_id", *(f.name for f in columns)])
+                    start, size, out = i, 0, []
+
     turn = F.struct("turn", "role", "text")
     joined = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("said"))
     single = turns.where("conv_id IS NULL").select("conv_id", F.array(turn).alias("said"))
-    return (
-        joined.unionByName(single)
-        .select("conv_id", rendered("said").alias("done"))
-        .select("conv_id", "done.*")
-    )
+    schema = StructType([turns.schema["conv_id"], *from_arrow_type(columns).fields])
+    # Rows go through a map, not a column function: Spark would call that again for each field read from its result.
+    return joined.unionByName(single).mapInArrow(render, schema)
 
 
 _DIGESTS = pa.struct(
@@ -150,7 +156,8 @@ _DIGESTS = pa.struct(
 def digests(formatted: pa.Array, turns: pa.Array, loss: pa.Array) -> pa.Array:
     """Digests of the turns and of the text under the loss mask, read back from texts that ``marked_turns`` formatted."""
     out = []
-    for text, spans, masked in zip(formatted.to_pylist(), turns.to_pylist(), loss.to_pylist()):
+    for row in zip(formatted, turns, loss):
+        text, spans, masked = (value.as_py() for value in row)
         read = [read_turn(text[s["start"] : s["end"]]) for s in spans]
         learned = "".join(unescape(text[s["start"] : s["end"]]) for s in masked)
         out.append(

@@ -42,6 +42,20 @@ def test_turns_without_a_conversation_are_formatted_apart(spark):
     assert sorted((r.conv_id or 0, len(r.turns)) for r in format_conversations(table).collect()) == [(0, 1), (0, 1), (1, 1)]
 
 
+def test_conversations_are_rendered_once_for_all_columns(spark, scratch):
+    def logged(turns):
+        with open(f"{scratch}/calls", "a") as calls:
+            calls.write(".")
+        return marked_turns(turns)
+
+    # Made-up turns.
+    table = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b")], "conv_id long, turn int, role string, text string")
+    done = format_conversations(table, logged)
+    assert done.selectExpr("length(formatted)", "size(turns)", "size(loss)", "rewrites_history").first()[1:] == (2, 1, False)
+    with open(f"{scratch}/calls") as calls:
+        assert len(calls.read()) == 1 + 3 * 2
+
+
 def test_phrases_match_definition():
     for text in ("", "a", "aaaaaa", "abababab" * 9, "é" * 20):
         seen, start, data = set(), 0, text.encode()
