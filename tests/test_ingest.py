@@ -15,6 +15,7 @@ from swaplake.plans.ingest import (
     read_bronze,
     run_day,
 )
+from swaplake.sources.landing import read_landing
 from tests.landing_files import GOLDEN_A, GOLDEN_B, write_file
 
 
@@ -42,6 +43,16 @@ def landing(scratch):
     return root
 
 
+def test_files_of_a_day_are_not_looked_up_one_by_one(spark, scratch):
+    root = f"{scratch}/unstructured_data"
+    for i in range(40):
+        write_file(root, "net_a", "2023-10-28", "0", f"{i}.json", GOLDEN_B)
+    spark.sparkContext.setJobGroup(scratch, "read a day")
+    rows = read_landing(spark, root, "2023-10-28")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)
+    assert rows.count() == 40
+
+
 def test_ingest_replaces_only_its_day(spark, scratch):
     root, bronze = landing(scratch), f"{scratch}/bronze"
     assert ingest_day(spark, root, "2023-10-29", bronze) == 1
