@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swaplake.operators.flatten import to_silver
-from swaplake.operators.upsert import merge
+from swaplake.operators.upsert import join_keys, merge
 from swaplake.plans.erase import rewrite_where
 from swaplake.plans.history import finished_runs, read_changes
 from swaplake.plans.ingest import read_bronze
@@ -36,7 +36,7 @@ def changed_transactions(bronze_rows: DataFrame, withdrawn: Column) -> DataFrame
     flat = to_silver(bronze_rows.withColumn("withdrawn", withdrawn), "landed_at", "withdrawn").where("transaction_id IS NOT NULL")
     listed = flat.where("withdrawn").select(*keys).distinct()
     version = F.struct("txn_date", "landed_at", *[c for c in _VALUES if c != "txn_date"])
-    latest = flat.join(listed, keys, "left_semi").groupBy(*keys).agg(
+    latest = flat.join(join_keys(listed, keys), keys, "left_semi").groupBy(*keys).agg(
         F.max(version).alias("old"), F.max(F.when(~F.col("withdrawn"), version)).alias("new")
     )
     same = F.lit(True)
@@ -50,7 +50,7 @@ def changed_transactions(bronze_rows: DataFrame, withdrawn: Column) -> DataFrame
 
 def rows_before_refreshes(spark: SparkSession, changes: str, keys: DataFrame) -> DataFrame:
     """Silver rows that the first refresh of each of ``keys`` replaced."""
-    feed = read_changes(spark, changes, finished_runs(spark, changes)).join(keys, list(SILVER_KEYS), "left_semi")
+    feed = read_changes(spark, changes, finished_runs(spark, changes)).join(join_keys(keys, SILVER_KEYS), list(SILVER_KEYS), "left_semi")
     first = feed.groupBy(*SILVER_KEYS).agg(F.min_by("replaced", "run").alias("replaced"))
     return first.select(F.explode("replaced").alias("row")).select("row.*").select(*SILVER_COLUMNS)
 

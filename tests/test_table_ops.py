@@ -13,7 +13,7 @@ from swaplake.operators.partitions import (
     overwrite_partitions,
     replace_partition,
 )
-from swaplake.operators.upsert import match_classes, merge
+from swaplake.operators.upsert import change_feed, match_classes, merge, rows_after_merge
 from swaplake.sources.tables import read_table
 
 SCHEMA = "k bigint, v string, d string"
@@ -267,3 +267,12 @@ def test_a_stopped_first_write_is_finished_by_the_next_one(spark, scratch, monke
                 merge(frame(spark, BASE), target, ["k"], "d", f"{scratch}/staging")
         merge(frame(spark, [(2, "new", "d3")]), target, ["k"], "d", f"{scratch}/staging")
         assert rows(spark, target) == [(1, "a", "d1"), (2, "new", "d3"), (3, "c", "d2")]
+
+
+def test_merge_keys_are_not_sent_to_every_executor(spark):
+    current, source = frame(spark, BASE), frame(spark, [(2, "new", "d1")])
+    merged = rows_after_merge(current, source, ["k"], "d", ["d1", "d2"])
+    feed = change_feed(current, source, ["k"], ["v", "d"], "d")
+    for result in (merged, feed):
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, merged.collect())) == [(1, "a", "d1"), (2, "new", "d1"), (3, "c", "d2")]
