@@ -25,6 +25,9 @@ from pyspark.sql.types import (
 FILE_COUNT_TIERS = ((100_000, 1), (1_000_000, 3), (10_000_000, 5))
 ROWS_PER_FILE_BEYOND_TIERS = 2_000_000
 
+#: A search for repeated keys first looks at one of this many parts of the value combinations.
+PARTS = 64
+
 
 class SchemaMismatch(ValueError):
     """A DataFrame's ordered columns differ from the declared sink schema."""
@@ -144,8 +147,15 @@ def candidate_columns(schema: StructType, exclude: Iterable[str] = ()) -> list[s
 
 
 def is_unique(df: DataFrame, columns: Sequence[str]) -> bool:
-    """True when no two rows agree on ``columns``: one aggregate, combined map-side."""
-    return df.groupBy(*columns).count().where(F.col("count") > 1).limit(1).count() == 0
+    """True when no two rows agree on ``columns``: aggregates that are combined map-side.
+
+    A small part of the value combinations is counted first.  Most column sets
+    repeat there already, which settles them without a shuffle of all rows.
+    """
+    first = F.pmod(F.xxhash64(*columns), F.lit(PARTS)) == 0
+    return not any(
+        df.where(part).groupBy(*columns).count().where(F.col("count") > 1).limit(1).count() for part in (first, ~first)
+    )
 
 
 def discover_key(

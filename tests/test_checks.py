@@ -9,6 +9,7 @@ from swaplake.operators.checks import (
     discover_key,
     distinct_values,
     file_count_for,
+    is_unique,
     schema_differences,
 )
 from swaplake.schemas import SILVER
@@ -104,3 +105,10 @@ def test_distinct_values_keep_case_and_null(spark):
     assert sorted(distinct_values(df, "e").collect(), key=str) == sorted(
         [("x",), ("X",), (None,)], key=str
     )
+
+
+def test_one_repeated_combination_is_found_in_any_part_of_the_values(spark):
+    rows = spark.range(200).selectExpr("id AS a", "id % 7 AS b")
+    assert is_unique(rows, ["a", "b"])
+    for repeated in (0, 50, 150):
+        assert not is_unique(rows.union(rows.where(f"a = {repeated}")), ["a", "b"])
