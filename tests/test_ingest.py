@@ -65,6 +65,18 @@ def test_ingest_replaces_only_its_day(spark, scratch):
     assert payload.select("market_execution_json.pool").first()[0] is not None
 
 
+def test_many_small_files_of_a_day_are_read_in_few_tasks(spark, scratch):
+    root, group = f"{scratch}/unstructured_data", f"{scratch}/small-files"
+    for i in range(600):
+        write_file(root, "net_a", "2023-10-28", "0", f"{i}.json", GOLDEN_B)
+    spark.sparkContext.setJobGroup(group, "ingest a day")
+    assert ingest_day(spark, root, "2023-10-28", f"{scratch}/bronze") == 600
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 9
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "134217728b"
+
+
 def test_ingest_of_a_day_without_files_writes_nothing(spark, scratch):
     root, bronze = landing(scratch), f"{scratch}/bronze"
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
